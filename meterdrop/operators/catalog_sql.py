@@ -98,7 +98,7 @@ FOLDER_SUMMARY = "WITH " + FOLDER_SUMMARY_CTES + "SELECT * FROM folder_summary"
 
 FAMILY_SUMMARY = "WITH " + FOLDER_SUMMARY_CTES + "SELECT * FROM folder_summary WHERE family = 'aenc'"
 
-CHECK_REQUESTS_CTES = CATALOG_CTES + """,
+CHECKED_CTE = """
 checked AS (
     SELECT q.request_id, q.retailer, q.period, q.family, q.version,
         CASE
@@ -118,6 +118,8 @@ checked AS (
 )
 """
 
+CHECK_REQUESTS_CTES = CATALOG_CTES + "," + CHECKED_CTE
+
 CHECK_REQUESTS = "WITH " + CHECK_REQUESTS_CTES + """
 SELECT request_id, reason IS NULL AS valid, reason FROM checked
 """

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meterdrop.operators import catalog as cat
 from meterdrop.operators import consumption as con
 from meterdrop.operators import factors as fac
+from meterdrop.operators import history as hist
+from meterdrop.operators import requests as req
+from meterdrop.plans import refresh
 from meterdrop.plans.drop import Drop
+from meterdrop.plans.jobs import quarantine
+from meterdrop.session import work_dir
 
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 
@@ -149,3 +154,58 @@ def daily_report_index(spark: SparkSession, folder: str) -> DataFrame:
 def version_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Later versions' monthly totals against version TxF."""
     return con.version_comparison(Drop(spark, folder).monthly)
+
+
+def requested_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly report rows for each valid consumption request."""
+    drop = Drop(spark, folder)
+    return req.requested_reports(drop.input("report_requests"), drop.catalog, drop.monthly)
+
+
+def requested_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Folder summaries for each valid request without a family."""
+    drop = Drop(spark, folder)
+    return req.requested_summaries(drop.input("report_requests"), drop.catalog,
+                                   cat.folder_summary(drop.catalog))
+
+
+def rejected_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every refused name, file, row and scope with the reason."""
+    return quarantine(Drop(spark, folder))
+
+
+def catalog_as_of(spark: SparkSession, folder: str,
+                  moment: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The catalog as it stood at ``moment`` (default 2024-07-01)."""
+    return hist.catalog_as_of(Drop(spark, folder).input("meter_files"), moment)
+
+
+def scopes_to_refresh(spark: SparkSession, folder: str,
+                      moment: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Scopes whose reading or factor files arrived or changed after ``moment``."""
+    return hist.scopes_to_refresh(Drop(spark, folder).input("meter_files"), moment)
+
+
+def republished_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths published more than once with a new modification time."""
+    return hist.republished_files(Drop(spark, folder).input("meter_files"))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files with parsed lines delivered more than once."""
+    drop = Drop(spark, folder)
+    return hist.redelivered_files(drop.input("reading_rows"), drop.input("factor_rows"))
+
+
+def report_partition_merge(spark: SparkSession, folder: str,
+                           moment: dt.datetime = DEFAULT_CUTOFF,
+                           table: str | None = None) -> DataFrame:
+    """Build the monthly report as of ``moment``, then replace the changed scopes.
+
+    The table is written under ``table`` (default: a new folder under the
+    session's checkpoint root) and returned as read back after the merge.
+    """
+    table = table or work_dir(spark, "monthly-report")
+    refresh.build_report_as_of(spark, folder, moment, table)
+    refresh.refresh_changed_scopes(spark, folder, moment, table)
+    return refresh.read_report(spark, table)
