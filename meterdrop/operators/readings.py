@@ -33,9 +33,13 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     """Drop redelivered copies: rows equal in (path, source_row) are identical.
 
     The key is almost unique, so hashing on it spreads even a file that holds a
-    large share of all rows evenly across tasks.
+    large share of all rows evenly across tasks.  Copies are rare, so a
+    map-side partial aggregation would not shrink the shuffle; hashing first
+    and deduplicating after the exchange keeps the aggregation (and the
+    validation that follows) in parallel tasks instead of in the scan task.
     """
-    return rows.dropDuplicates(["path", "source_row"])
+    key = ["path", "source_row"]
+    return rows.repartition(*key).dropDuplicates(key)
 
 
 def classified_readings(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from meterdrop.operators import catalog as cat
 from meterdrop.operators import consumption as con
 from meterdrop.operators import factors as fac
 from meterdrop.operators import readings as rd
+from meterdrop.session import work_dir
 from meterdrop.sources.tables import DropTables
 
 
@@ -47,7 +48,27 @@ class Drop:
     # catalog
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat.file_catalog(self.input("meter_files"))
+        """The file catalog, written once per drop as a work table and read back.
+
+        It holds one row per file, tiny next to the file contents, and several
+        branches of every report read it.  Reading it back from storage
+        computes it once and cuts its lineage: otherwise the optimizer copies
+        the name-parsing predicates through the join on path onto every row of
+        the reading and factor scans (a checkpoint keeps those constraints).
+        """
+        return self._staged(cat.file_catalog(self.input("meter_files")), "catalog")
+
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to a new work folder and return it read back.
+
+        Intermediate tables that several branches of a report read (the
+        catalog, the validated readings and snapshots) are computed once this
+        way, and their lineage is cut so that a lost executor recomputes from
+        the stored table rather than from the raw inputs.
+        """
+        path = work_dir(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def readiness(self) -> DataFrame:
@@ -56,7 +77,8 @@ class Drop:
     # readings
     @cached_property
     def dated(self) -> DataFrame:
-        return rd.dated_readings(self.input("reading_rows"), self.catalog)
+        return self._staged(rd.dated_readings(self.input("reading_rows"), self.catalog),
+                            "dated-readings")
 
     @cached_property
     def reading_rejects(self) -> DataFrame:
@@ -65,7 +87,8 @@ class Drop:
     # factors
     @cached_property
     def snapshots(self) -> DataFrame:
-        return fac.factor_snapshots(self.input("factor_rows"), self.catalog)
+        return self._staged(fac.factor_snapshots(self.input("factor_rows"), self.catalog),
+                            "factor-snapshots")
 
     @cached_property
     def factor_rejects(self) -> DataFrame:
