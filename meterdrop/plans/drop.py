@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from meterdrop.operators import catalog as cat
+from meterdrop.operators import consolidation as cons
 from meterdrop.operators import consumption as con
 from meterdrop.operators import factors as fac
 from meterdrop.operators import readings as rd
@@ -118,3 +119,20 @@ class Drop:
     @cached_property
     def daily(self) -> DataFrame:
         return con.daily_report(self.adjusted)
+
+    # text families
+    @cached_property
+    def texts(self) -> DataFrame:
+        return cons.cataloged_texts(self.input("file_texts"), self.catalog)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return cons.file_headers(self.texts)
+
+    @cached_property
+    def table_schema(self) -> DataFrame:
+        return cons.consolidated_schema(self.headers, self.texts)
+
+    @cached_property
+    def consolidated(self) -> DataFrame:
+        return cons.consolidate(self.texts, self.table_schema)

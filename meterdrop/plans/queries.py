@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterdrop.operators import catalog as cat
+from meterdrop.operators import consolidation as cons
 from meterdrop.operators import consumption as con
 from meterdrop.operators import factors as fac
 from meterdrop.operators import history as hist
@@ -209,3 +211,51 @@ def report_partition_merge(spark: SparkSession, folder: str,
     refresh.build_report_as_of(spark, folder, moment, table)
     refresh.refresh_changed_scopes(spark, folder, moment, table)
     return refresh.read_report(spark, table)
+
+
+def delimited_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of every cataloged text file, in the file's own layout."""
+    return cons.delimited_scan(Drop(spark, folder).texts)
+
+
+def file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Header columns of every cataloged text file with content."""
+    return Drop(spark, folder).headers
+
+
+def header_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct header layouts per family and version."""
+    drop = Drop(spark, folder)
+    return cons.header_variants(drop.headers, drop.catalog)
+
+
+def consolidated_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Column list of each consolidated table."""
+    return Drop(spark, folder).table_schema
+
+
+def consolidate_all_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Every family and version of every folder stacked into its own table."""
+    return Drop(spark, folder).consolidated
+
+
+def consolidate_family(spark: SparkSession, folder: str, family: str = "cgmora",
+                       version: str = "TxF") -> DataFrame:
+    """One family and version of each folder stacked into one table."""
+    drop = Drop(spark, folder)
+    wanted = (F.col("family") == F.lit(family)) & (F.col("version") == F.lit(version))
+    cells = cons.consolidate(drop.texts.where(wanted), drop.table_schema.where(wanted))
+    return cells.select("retailer", "period", "path", "list_pos", "row_index", "column_pos",
+                        "column_name", "value")
+
+
+def consolidated_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """A type per column of each consolidated table, from its values."""
+    return cons.column_types(Drop(spark, folder).consolidated)
+
+
+def requested_consolidations(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated cells for each valid request for a non-reading family."""
+    drop = Drop(spark, folder)
+    return req.requested_consolidations(drop.input("report_requests"), drop.catalog,
+                                        drop.consolidated)
