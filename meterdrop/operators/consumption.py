@@ -108,7 +108,7 @@ def daily_report(adjusted: DataFrame) -> DataFrame:
             .agg(sum_skip_nan(F.col("consumption_or")).alias("consumption_or")))
 
 
-def daily_report_index(daily: DataFrame) -> DataFrame:
+def daily_report_index(daily: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The published workbook's row index of each daily row.
 
     It numbers rows of a scope by (frontier, reading_date, flow) from 0.  A
@@ -116,6 +116,7 @@ def daily_report_index(daily: DataFrame) -> DataFrame:
     task, so the index is built in two levels: a window over one row per
     frontier gives each frontier's offset, and a window within a frontier (at
     most one month of days times its flows) gives the position inside it.
+    ``keep`` names report columns to carry along.
     """
     keys = SCOPE + ["frontier"]
     sizes = daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
@@ -126,7 +127,8 @@ def daily_report_index(daily: DataFrame) -> DataFrame:
     return (daily.withColumn("pos", F.row_number().over(inner))
             .join(offsets, keys)
             .select(*SCOPE, "frontier", "flow", "reading_date",
-                    (F.col("offset") + F.col("pos") - 1).cast("bigint").alias("row_index")))
+                    (F.col("offset") + F.col("pos") - 1).cast("bigint").alias("row_index"),
+                    *keep))
 
 
 def version_comparison(monthly: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from meterdrop.plans import refresh
 from meterdrop.plans.drop import Drop
 from meterdrop.plans.jobs import quarantine
 from meterdrop.session import work_dir
+from meterdrop.sinks import workbooks as wb
 
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 
@@ -259,3 +260,17 @@ def requested_consolidations(spark: SparkSession, folder: str) -> DataFrame:
     drop = Drop(spark, folder)
     return req.requested_consolidations(drop.input("report_requests"), drop.catalog,
                                         drop.consolidated)
+
+
+def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly and daily report workbooks of every ready scope."""
+    drop = Drop(spark, folder)
+    indexed = con.daily_report_index(drop.daily, keep=("consumption_or",))
+    return wb.report_workbooks(drop.readiness, drop.monthly, indexed)
+
+
+def consolidated_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """One workbook per consolidated table of a YYYY-MM folder."""
+    drop = Drop(spark, folder)
+    cells = drop.consolidated
+    return wb.table_workbooks(cells, cons.column_types(cells))
