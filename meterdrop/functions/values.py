@@ -26,10 +26,3 @@ def is_number_or_missing(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """The text as a double; null for a missing token (or anything invalid)."""
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-
-
-def first_invalid(columns: list[str]) -> Column:
-    """Name of the first column whose value is neither a number nor missing."""
-    return F.coalesce(*[
-        F.when(~is_number_or_missing(F.col(c)), F.lit(c)) for c in columns
-    ])

@@ -16,7 +16,7 @@ that code's few later rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterdrop import SCOPE
@@ -59,13 +59,36 @@ def factor_rejects(factor_rows: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("path", "source_row", "reason"))
 
 
-def _same_row(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Null-safe equality of the given columns across two aliased frames."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def by_code(snapshots: DataFrame) -> DataFrame:
+    """Snapshot rows hash-partitioned by (scope, code), tagged for the fold.
+
+    Every later step of the fold is keyed by (scope, code) or a finer key, so
+    this one shuffle serves them all; the windows and aggregates below reuse
+    it.  A window group is one code's rows in one month: its seed rows and at
+    most one row per later file after the cut.
+
+    Added columns: ``seed_n`` (the code's rows in the first file), ``is_cut``
+    (the last row of its later file for the code), ``is_new`` (a cut row
+    equal to none of the code's seed rows), ``changed`` (the code has a new
+    row) and ``last_cut`` (the code's cut row of the highest list_pos).
+    """
+    row = F.struct(*ATTRS)
+    code = Window.partitionBy(*SCOPE, "code")
+    in_file = Window.partitionBy(*SCOPE, "code", "list_pos").orderBy(F.desc("source_row"))
+    first = F.col("is_first")
+    tagged = (snapshots.repartition(*SCOPE, "code")
+              .withColumns({
+                  "seed_rows": F.collect_set(F.when(first, row)).over(code),
+                  "seed_n": F.count_if(first).over(code),
+                  "is_cut": ~first & (F.row_number().over(in_file) == 1),
+              }))
+    new = F.col("is_cut") & ~F.array_contains("seed_rows", row)
+    tagged = tagged.withColumn("is_new", new)
+    return tagged.withColumns({
+        "changed": F.bool_or("is_new").over(code),
+        "last_cut": F.max(F.when(F.col("is_cut"), F.struct("list_pos", row.alias("row"))))
+        .over(code),
+    }).drop("seed_rows")
 
 
 def seed_rows(snapshots: DataFrame) -> DataFrame:
@@ -76,35 +99,28 @@ def seed_rows(snapshots: DataFrame) -> DataFrame:
 
 def cut_rows(snapshots: DataFrame) -> DataFrame:
     """Each later file cut to its last row (highest source_row) per exact code,
-    flagged ``is_new`` when that row equals none of the code's seed rows."""
-    later = (snapshots.where(~F.col("is_first"))
-             .groupBy(*SCOPE, "serial", "list_pos", "code")
-             .agg(F.max_by(F.struct(*ATTRS), "source_row").alias("row"))
-             .select(*SCOPE, "serial", "list_pos", "code", "row.*"))
-    seed = seed_rows(snapshots).drop("copies").withColumn("in_seed", F.lit(True))
-    c, s = later.alias("c"), seed.alias("s")
-    joined = c.join(s, _same_row(c, s, SCOPE + ROW), "left")
-    return joined.select(*[F.col(f"c.{x}") for x in later.columns],
-                         F.col("s.in_seed").isNull().alias("is_new"))
-
-
-def _seed_counts(snapshots: DataFrame) -> DataFrame:
-    return (seed_rows(snapshots).groupBy(*SCOPE, "code")
-            .agg(F.sum("copies").alias("seed_copies")))
+    flagged ``is_new`` when that row equals none of the code's seed rows, with
+    the code's seed row count ``seed_copies`` (null when it has none)."""
+    return (by_code(snapshots).where("is_cut")
+            .select(*SCOPE, "serial", "list_pos", *ROW, "is_new",
+                    F.when(F.col("seed_n") > 0, F.col("seed_n")).cast("bigint")
+                    .alias("seed_copies")))
 
 
 def factor_state(snapshots: DataFrame) -> DataFrame:
-    """The final loss-factor state per scope: distinct rows with their copies."""
-    cuts = cut_rows(snapshots)
-    per_code = (cuts.groupBy(*SCOPE, "code")
-                .agg(F.bool_or("is_new").alias("changed"),
-                     F.max_by(F.struct(*ATTRS), "list_pos").alias("last")))
-    changed = (per_code.where("changed")
-               .join(_seed_counts(snapshots), SCOPE + ["code"], "left")
-               .select(*SCOPE, "code", "last.*",
-                       F.greatest(F.coalesce("seed_copies", F.lit(0)), F.lit(1))
-                       .cast("bigint").alias("copies")))
-    kept = seed_rows(snapshots).join(changed.select(*SCOPE, "code"), SCOPE + ["code"], "left_anti")
+    """The final loss-factor state per scope: distinct rows with their copies.
+
+    A changed code holds max(n, 1) copies of its latest later row; an
+    unchanged code keeps its seed rows.  One shuffle (by scope and code).
+    """
+    tagged = by_code(snapshots)
+    last = F.col("last_cut")
+    changed = (tagged.where(F.col("changed") & F.col("is_cut")
+                            & (F.col("list_pos") == last.list_pos))
+               .select(*SCOPE, "code", *[last.row[a].alias(a) for a in ATTRS],
+                       F.greatest(F.col("seed_n"), F.lit(1)).cast("bigint").alias("copies")))
+    kept = (tagged.where(~F.col("changed") & F.col("is_first"))
+            .groupBy(*SCOPE, *ROW).agg(F.count(F.lit(1)).alias("copies")))
     return changed.unionByName(kept).select(*STATE_COLUMNS)
 
 
@@ -113,15 +129,14 @@ def _code_timeline(snapshots: DataFrame) -> DataFrame:
     index of the code's next later row, and the scope's seed copy count."""
     cuts = cut_rows(snapshots)
     files = snapshot_files(snapshots)
-    by_code = Window.partitionBy(*SCOPE, "code")
-    ordered = by_code.orderBy("file_idx")
+    code = Window.partitionBy(*SCOPE, "code")
+    ordered = code.orderBy("file_idx")
     return (cuts.join(files.select(*SCOPE, "list_pos", "file_idx"), SCOPE + ["list_pos"])
             .withColumns({
-                "change_idx": F.min(F.when(F.col("is_new"), F.col("file_idx"))).over(by_code),
+                "change_idx": F.min(F.when(F.col("is_new"), F.col("file_idx"))).over(code),
                 "next_idx": F.lead("file_idx").over(ordered),
                 "prev_row": F.lag(F.struct(*ATTRS)).over(ordered),
-            })
-            .join(_seed_counts(snapshots), SCOPE + ["code"], "left"))
+            }))
 
 
 def snapshot_files(snapshots: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterdrop.functions.dates import reading_date
-from meterdrop.functions.values import first_invalid, parse_number
+from meterdrop.functions.values import is_missing, parse_number
 from meterdrop.operators.catalog import READINGS_FAMILY
 
 HOUR_TEXT = [f"hora_{i:02d}" for i in range(1, 25)]
@@ -43,34 +43,47 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
 
 
 def classified_readings(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lines of dated reading files, each with a reject reason or null.
+    """Lines of dated reading files, parsed, each with a reject reason or null.
 
+    Hours are parsed in their own projection and validated from the parsed
+    values (an hour is bad when it is not a missing token and does not
+    parse), so each hour's pattern match runs once per row.
     The join to the file table is many-to-one on path; adaptive execution
     broadcasts the file table when it is small and splits skewed paths
     otherwise.
     """
     files = reading_files(catalog).where(F.col("reading_date").isNotNull()).drop("size_bytes")
     lines = distinct_lines(reading_rows).join(files, "path")
-    bad_column = first_invalid(HOUR_TEXT)
-    reason = (F.when(F.col("codigo_sic").isNull(), F.lit("null_code"))
+    parsed = lines.withColumns({h: parse_number(F.col(t)) for h, t in zip(HOURS, HOUR_TEXT)})
+    bad_column = F.coalesce(*[
+        F.when(~is_missing(F.col(t)) & F.col(h).isNull(), F.lit(t))
+        for h, t in zip(HOURS, HOUR_TEXT)])
+    code = F.col("codigo_sic")
+    reason = (F.when(code.isNull(), F.lit("null_code"))
               .when(bad_column.isNotNull(), F.lit("bad_number")))
-    return lines.withColumns({
-        "reason": reason,
-        "bad_column": F.when(F.col("codigo_sic").isNotNull(), bad_column),
-    })
+    return parsed.select(
+        "path", "source_row", "retailer", "period", "version", "serial", "reading_date",
+        F.lower(code).alias("frontier"), F.col("impo_expo").alias("flow"),
+        F.col("operador_red").alias("grid_operator"), *HOURS,
+        reason.alias("reason"), F.when(code.isNotNull(), bad_column).alias("bad_column"))
+
+
+def accepted_readings(classified: DataFrame) -> DataFrame:
+    """The accepted rows of classified_readings, as the dated readings table."""
+    return classified.where(F.col("reason").isNull()).select(*DATED_COLUMNS)
+
+
+def rejected_readings(classified: DataFrame) -> DataFrame:
+    """The quarantined rows of classified_readings."""
+    return (classified.where(F.col("reason").isNotNull())
+            .select("path", "source_row", "reason", "bad_column"))
 
 
 def dated_readings(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accepted reading lines with scope, date, lower-cased frontier and 24 hours."""
-    lines = classified_readings(reading_rows, catalog).where(F.col("reason").isNull())
-    hours = {h: parse_number(F.col(t)) for h, t in zip(HOURS, HOUR_TEXT)}
-    return (lines.withColumns({"frontier": F.lower("codigo_sic"),
-                               "flow": F.col("impo_expo"),
-                               "grid_operator": F.col("operador_red"), **hours})
-            .select(*DATED_COLUMNS))
+    return accepted_readings(classified_readings(reading_rows, catalog))
 
 
 def reading_rejects(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Quarantined reading lines: null_code or bad_number with the first bad column."""
-    return (classified_readings(reading_rows, catalog).where(F.col("reason").isNotNull())
-            .select("path", "source_row", "reason", "bad_column"))
+    return rejected_readings(classified_readings(reading_rows, catalog))

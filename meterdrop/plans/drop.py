@@ -76,14 +76,19 @@ class Drop:
         return cat.scope_readiness(self.catalog)
 
     # readings
+    @cached_property
+    def classified_readings(self) -> DataFrame:
+        """Every reading line of a dated file, parsed and with its reject reason."""
+        return self._staged(rd.classified_readings(self.input("reading_rows"), self.catalog),
+                            "classified-readings")
+
     @cached_property
     def dated(self) -> DataFrame:
-        return self._staged(rd.dated_readings(self.input("reading_rows"), self.catalog),
-                            "dated-readings")
+        return rd.accepted_readings(self.classified_readings)
 
     @cached_property
     def reading_rejects(self) -> DataFrame:
-        return rd.reading_rejects(self.input("reading_rows"), self.catalog)
+        return rd.rejected_readings(self.classified_readings)
 
     # factors
     @cached_property
