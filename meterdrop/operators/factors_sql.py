@@ -103,3 +103,73 @@ SELECT retailer, period, version, lower(code) AS frontier,
        list_sort(list(DISTINCT code)) AS spellings
 FROM state GROUP BY ALL HAVING count(DISTINCT code) >= 2
 """
+
+# The state after each snapshot file, and the rows each file changes.  The
+# state after file k holds, for a code that has changed by k, the latest later
+# row up to k; otherwise its seed rows.  A change is a cut row that is not in
+# the state after the previous file.
+FACTOR_STEPS_CTES = FACTOR_CTES + """,
+fidx AS (
+    SELECT *, row_number() OVER (PARTITION BY retailer, period, version ORDER BY list_pos)
+              AS file_idx
+    FROM (SELECT DISTINCT retailer, period, version, serial, list_pos FROM snapshots)
+),
+cutx AS (
+    SELECT c.*, f.file_idx FROM cut_flagged c
+    JOIN fidx f USING (retailer, period, version, list_pos)
+),
+first_change AS (
+    SELECT retailer, period, version, code, min(file_idx) FILTER (WHERE is_new) AS e
+    FROM cutx GROUP BY ALL
+),
+codes AS (
+    SELECT DISTINCT retailer, period, version, code FROM seed
+    UNION SELECT DISTINCT retailer, period, version, code FROM cutx
+),
+grid AS (
+    SELECT f.retailer, f.period, f.version, f.serial, f.list_pos, f.file_idx, c.code,
+           fc.e, coalesce(n.n, 0) AS n
+    FROM fidx f JOIN codes c USING (retailer, period, version)
+    LEFT JOIN first_change fc USING (retailer, period, version, code)
+    LEFT JOIN seed_n n USING (retailer, period, version, code)
+),
+steps AS (
+    SELECT g.retailer, g.period, g.version, g.serial, g.list_pos, g.file_idx, s.code,
+           s.factor, s.voltage_level, s.importer, s.exporter, s.copies
+    FROM grid g JOIN seed s USING (retailer, period, version, code)
+    WHERE g.e IS NULL OR g.file_idx < g.e
+    UNION ALL
+    SELECT g.retailer, g.period, g.version, g.serial, g.list_pos, g.file_idx, g.code,
+           l.factor, l.voltage_level, l.importer, l.exporter, greatest(g.n, 1)
+    FROM grid g, LATERAL (
+        SELECT * FROM cutx c
+        WHERE c.retailer = g.retailer AND c.period = g.period AND c.version = g.version
+          AND c.code = g.code AND c.file_idx <= g.file_idx
+        ORDER BY c.file_idx DESC LIMIT 1) l
+    WHERE g.e IS NOT NULL AND g.file_idx >= g.e
+)
+"""
+
+FACTOR_STATE_BY_SNAPSHOT = "WITH " + CATALOG_CTES + "," + FACTOR_STEPS_CTES + """
+SELECT retailer, period, version, serial, list_pos, code, factor, voltage_level, importer,
+       exporter, copies FROM steps
+"""
+
+FACTOR_CHANGES = "WITH " + CATALOG_CTES + "," + FACTOR_STEPS_CTES + """
+SELECT c.retailer, c.period, c.version, c.serial, c.list_pos, c.code, c.factor,
+       c.voltage_level, c.importer, c.exporter,
+       CASE WHEN EXISTS (SELECT 1 FROM steps p
+                         WHERE p.retailer = c.retailer AND p.period = c.period
+                           AND p.version = c.version AND p.file_idx = c.file_idx - 1
+                           AND p.code = c.code)
+            THEN 'update' ELSE 'insert' END AS action
+FROM cutx c
+WHERE NOT EXISTS (
+    SELECT 1 FROM steps p
+    WHERE p.retailer = c.retailer AND p.period = c.period AND p.version = c.version
+      AND p.file_idx = c.file_idx - 1 AND p.code = c.code
+      AND p.factor IS NOT DISTINCT FROM c.factor
+      AND p.voltage_level IS NOT DISTINCT FROM c.voltage_level
+      AND p.importer IS NOT DISTINCT FROM c.importer
+      AND p.exporter IS NOT DISTINCT FROM c.exporter)
+"""

@@ -15,6 +15,8 @@ CASES = [
     ("factor_snapshots", fsql.FACTOR_SNAPSHOTS),
     ("factor_rejects", fsql.FACTOR_REJECTS),
     ("factor_state", fsql.FACTOR_STATE),
+    ("factor_state_by_snapshot", fsql.FACTOR_STATE_BY_SNAPSHOT),
+    ("factor_changes", fsql.FACTOR_CHANGES),
     ("factor_divisors", fsql.FACTOR_DIVISORS),
     ("code_case_variants", fsql.CODE_CASE_VARIANTS),
     ("adjusted_readings", csql.ADJUSTED_READINGS),
