@@ -32,31 +32,39 @@ STATE_COLUMNS = SCOPE + ROW + ["copies"]
 
 
 def classified_factor_rows(factor_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lines of cataloged snapshot files, each with a reject reason or null."""
+    """Lines of cataloged snapshot files, parsed, each with a reject reason or null."""
     files = (catalog.where(F.col("family") == FACTORS_FAMILY)
              .select("path", "retailer", "period", "version", "serial", "list_pos", "is_first"))
     lines = distinct_lines(factor_rows).join(files, "path")
+    text = F.col("factor_de_perdidas")
     reason = (F.when(F.col("codigo_frontera").isNull(), F.lit("null_code"))
-              .when(~is_number_or_missing(F.col("factor_de_perdidas")), F.lit("bad_number")))
-    return lines.withColumn("reason", reason)
+              .when(~is_number_or_missing(text), F.lit("bad_number")))
+    return lines.select(
+        "path", "source_row", "retailer", "period", "version", "serial", "list_pos", "is_first",
+        F.col("codigo_frontera").alias("code"), parse_number(text).alias("factor"),
+        F.col("nivel_de_tension").alias("voltage_level"),
+        F.col("agente_importa").alias("importer"), F.col("agente_exporta").alias("exporter"),
+        reason.alias("reason"))
+
+
+def accepted_snapshots(classified: DataFrame) -> DataFrame:
+    """The accepted rows of classified_factor_rows: the snapshot table."""
+    return classified.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
+
+
+def rejected_snapshots(classified: DataFrame) -> DataFrame:
+    """The quarantined rows of classified_factor_rows."""
+    return classified.where(F.col("reason").isNotNull()).select("path", "source_row", "reason")
 
 
 def factor_snapshots(factor_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accepted snapshot rows: the five factor columns with file order."""
-    lines = classified_factor_rows(factor_rows, catalog).where(F.col("reason").isNull())
-    return (lines.withColumns({
-        "code": F.col("codigo_frontera"),
-        "factor": parse_number(F.col("factor_de_perdidas")),
-        "voltage_level": F.col("nivel_de_tension"),
-        "importer": F.col("agente_importa"),
-        "exporter": F.col("agente_exporta"),
-    }).select(*SNAPSHOT_COLUMNS))
+    return accepted_snapshots(classified_factor_rows(factor_rows, catalog))
 
 
 def factor_rejects(factor_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Quarantined snapshot rows: null_code or bad_number."""
-    return (classified_factor_rows(factor_rows, catalog).where(F.col("reason").isNotNull())
-            .select("path", "source_row", "reason"))
+    return rejected_snapshots(classified_factor_rows(factor_rows, catalog))
 
 
 def by_code(snapshots: DataFrame) -> DataFrame:

@@ -91,14 +91,19 @@ class Drop:
         return rd.rejected_readings(self.classified_readings)
 
     # factors
+    @cached_property
+    def classified_factors(self) -> DataFrame:
+        """Every snapshot line of a cataloged file, parsed and with its reject reason."""
+        return self._staged(fac.classified_factor_rows(self.input("factor_rows"), self.catalog),
+                            "classified-factors")
+
     @cached_property
     def snapshots(self) -> DataFrame:
-        return self._staged(fac.factor_snapshots(self.input("factor_rows"), self.catalog),
-                            "factor-snapshots")
+        return fac.accepted_snapshots(self.classified_factors)
 
     @cached_property
     def factor_rejects(self) -> DataFrame:
-        return fac.factor_rejects(self.input("factor_rows"), self.catalog)
+        return fac.rejected_snapshots(self.classified_factors)
 
     @cached_property
     def state(self) -> DataFrame:
