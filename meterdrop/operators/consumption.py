@@ -108,6 +108,32 @@ def daily_report(adjusted: DataFrame) -> DataFrame:
             .agg(sum_skip_nan(F.col("consumption_or")).alias("consumption_or")))
 
 
+def grid_operator_report(dated: DataFrame, terms: DataFrame) -> DataFrame:
+    """Monthly OR and STN totals per grid operator and flow of every scope.
+
+    Each reading row counts for the grid operator it names, so a frontier
+    whose rows name several operators is split between them.  The totals are
+    rolled up in two levels: first per operator, flow and frontier (the
+    frontier's share, summed as the monthly report sums), then over those
+    frontiers, skipping NaN shares.  Both levels combine map-side, so an
+    operator holding a large share of all rows never lands whole in one task,
+    and the frontier count needs no distinct aggregation.  Null flows are
+    dropped as in the monthly report; a null operator is its own group.
+    """
+    rows = (with_row_totals(adjusted_hours(dated, terms))
+            .where(F.col("flow").isNotNull()))
+    keys = [*SCOPE, "grid_operator", "flow"]
+    shares = (rows.groupBy(*keys, "frontier")
+              .agg(F.count(F.lit(1)).alias("reading_rows"),
+                   sum_skip_nan(F.col("consumption_or")).alias("consumption_or"),
+                   F.sum("consumption_stn").alias("consumption_stn")))
+    return (shares.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("frontiers"),
+                 F.sum("reading_rows").alias("reading_rows"),
+                 sum_skip_nan(F.col("consumption_or")).alias("consumption_or"),
+                 F.sum("consumption_stn").alias("consumption_stn")))
+
+
 def daily_report_index(daily: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The published workbook's row index of each daily row.
 

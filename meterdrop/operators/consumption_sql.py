@@ -101,3 +101,26 @@ LEFT JOIN later l ON l.retailer = p.retailer AND l.period = p.period
 LEFT JOIN base b ON b.retailer = p.retailer AND b.period = p.period
                 AND b.frontier = p.frontier AND b.flow = p.flow
 """
+
+GRID_OPERATOR_CONSUMPTION = _PREFIX + """
+, operator_rows AS (
+    SELECT retailer, period, version, grid_operator, flow, frontier,
+           """ + _STN + """ AS consumption_stn,
+           """ + _OR + """ AS consumption_or
+    FROM adj2 WHERE flow IS NOT NULL
+),
+shares AS (
+    SELECT retailer, period, version, grid_operator, flow, frontier,
+           count(*) AS reading_rows,
+           coalesce(sum(CASE WHEN isnan(consumption_or) THEN 0 ELSE consumption_or END), 0)
+             AS consumption_or,
+           sum(consumption_stn) AS consumption_stn
+    FROM operator_rows GROUP BY ALL
+)
+SELECT retailer, period, version, grid_operator, flow,
+       count(*) AS frontiers, sum(reading_rows)::BIGINT AS reading_rows,
+       coalesce(sum(CASE WHEN isnan(consumption_or) THEN 0 ELSE consumption_or END), 0)
+         AS consumption_or,
+       sum(consumption_stn) AS consumption_stn
+FROM shares GROUP BY ALL
+"""

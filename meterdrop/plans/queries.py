@@ -154,6 +154,12 @@ def daily_report_index(spark: SparkSession, folder: str) -> DataFrame:
     return con.daily_report_index(Drop(spark, folder).daily)
 
 
+def grid_operator_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    """Loss-adjusted monthly consumption per grid operator and flow of every scope."""
+    drop = Drop(spark, folder)
+    return con.grid_operator_report(drop.dated, drop.terms)
+
+
 def version_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Later versions' monthly totals against version TxF."""
     return con.version_comparison(Drop(spark, folder).monthly)

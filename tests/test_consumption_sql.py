@@ -25,6 +25,7 @@ CASES = [
     ("daily_report_index", csql.DAILY_REPORT_INDEX),
     ("degenerate_factors", csql.DEGENERATE_FACTORS),
     ("version_comparison", csql.VERSION_COMPARISON),
+    ("grid_operator_consumption", csql.GRID_OPERATOR_CONSUMPTION),
 ]
 
 
