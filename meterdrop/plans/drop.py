@@ -34,6 +34,7 @@ class Drop:
                  report_requests: DataFrame | None = None):
         self.spark = spark
         self._tables = DropTables(spark, folder) if folder else None
+        self._work_paths: list[str] = []
         self._inputs = {"meter_files": listing, "reading_rows": reading_rows,
                         "factor_rows": factor_rows, "file_texts": file_texts,
                         "report_requests": report_requests}
@@ -68,9 +69,30 @@ class Drop:
         the stored table rather than from the raw inputs.
         """
         path = work_dir(self.spark, name)
+        self._work_paths.append(path)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release(self) -> None:
+        """Remove the work tables this drop wrote, once its results are stored.
+
+        Only folders created by this object in this run are removed.  Its
+        DataFrames read those tables, so they must not be used afterwards.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self._work_paths:
+            path = jvm.org.apache.hadoop.fs.Path(self._work_paths.pop())
+            path.getFileSystem(conf).delete(path, True)
+        for name in [k for k in vars(self) if not k.startswith("_") and k not in ("spark",)]:
+            del self.__dict__[name]
+
+    def __enter__(self) -> Drop:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()
+
     @cached_property
     def readiness(self) -> DataFrame:
         return cat.scope_readiness(self.catalog)

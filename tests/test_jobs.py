@@ -26,6 +26,20 @@ def _same(a, b):
             and b.select(*cols).exceptAll(a.select(*cols)).count() == 0)
 
 
+def test_release_removes_only_the_drops_work_tables(spark, drop_dir, scratch):
+    inputs = sorted(os.listdir(drop_dir))
+    with Drop(spark, drop_dir) as drop:
+        run_reports(drop, scratch)
+        work = list(drop._work_paths)
+        assert work and all(os.path.isdir(p.removeprefix("file:")) for p in work)
+    assert not any(os.path.exists(p.removeprefix("file:")) for p in work)
+    assert sorted(os.listdir(drop_dir)) == inputs
+    assert os.listdir(os.path.join(scratch, "monthly_consumption"))
+    # A released drop recomputes, rather than reading removed tables.
+    assert drop.monthly.count() == q.monthly_consumption_report(spark, drop_dir).count()
+    drop.release()
+
+
 def test_run_reports_writes_partitioned_tables(spark, drop_dir, scratch):
     drop = Drop(spark, drop_dir)
     paths = run_reports(drop, scratch)
