@@ -23,8 +23,8 @@ def build_report_as_of(spark: SparkSession, folder: str, moment: dt.datetime,
                        table: str) -> None:
     """Write the monthly report as it stood with the files listed by ``moment``."""
     listing = Drop(spark, folder).input("meter_files")
-    past = Drop(spark, folder, listing=listing_as_of(listing, moment))
-    write_partitioned(past.monthly, table, SCOPE)
+    with Drop(spark, folder, listing=listing_as_of(listing, moment)) as past:
+        write_partitioned(past.monthly, table, SCOPE)
 
 
 def refresh_changed_scopes(spark: SparkSession, folder: str, moment: dt.datetime,
@@ -34,10 +34,10 @@ def refresh_changed_scopes(spark: SparkSession, folder: str, moment: dt.datetime
     Returns the refreshed scopes.  A scope's partition is replaced as a whole,
     so rows the scope no longer has disappear with it.
     """
-    drop = Drop(spark, folder)
-    scopes = scopes_to_refresh(drop.input("meter_files"), moment)
-    fresh = drop.monthly.join(scopes.select(*SCOPE), SCOPE, "left_semi")
-    write_partitioned(fresh, table, SCOPE)
+    with Drop(spark, folder) as drop:
+        scopes = scopes_to_refresh(drop.input("meter_files"), moment)
+        fresh = drop.monthly.join(scopes.select(*SCOPE), SCOPE, "left_semi")
+        write_partitioned(fresh, table, SCOPE)
     return scopes
 
 

@@ -332,18 +332,19 @@ def start_drop_refresh(listing_stream: DataFrame, reading_rows: DataFrame,
         cat_store, catalog, rej_store, rejected = _catalog_tables(spark, root, staged.listing)
         cat_store.replace(catalog)
         rej_store.replace(rejected)
-        drop = Drop(spark, listing=staged.listing, reading_rows=reading_rows,
-                    factor_rows=factor_rows)
-        scopes = _changed_scopes(drop.catalog, staged.new_publications,
-                                 [READINGS_FAMILY, FACTORS_FAMILY])
-        monthly_store, daily_store = _report_stores(spark, root)
-        monthly_store.replace(drop.monthly.join(scopes, SCOPE, "left_semi"))
-        daily_store.replace(drop.daily.join(scopes, SCOPE, "left_semi"))
-        refused = quarantine(drop).withColumn(
-            "folder", F.coalesce(folder_of(F.col("path")),
-                                 F.concat_ws("/", F.lit("/UsuariosK"), "retailer", F.lit("SIC"),
-                                             F.lit("COMERCIA"), "period")))
-        Store(spark, f"{root}/rejected_inputs", refused.schema, ["folder"]).replace(refused)
+        # The batch's work tables are removed once its partitions are replaced.
+        with Drop(spark, listing=staged.listing, reading_rows=reading_rows,
+                  factor_rows=factor_rows) as drop:
+            scopes = _changed_scopes(drop.catalog, staged.new_publications,
+                                     [READINGS_FAMILY, FACTORS_FAMILY])
+            monthly_store, daily_store = _report_stores(spark, root)
+            monthly_store.replace(drop.monthly.join(scopes, SCOPE, "left_semi"))
+            daily_store.replace(drop.daily.join(scopes, SCOPE, "left_semi"))
+            refused = quarantine(drop).withColumn(
+                "folder", F.coalesce(folder_of(F.col("path")),
+                                     F.concat_ws("/", F.lit("/UsuariosK"), "retailer",
+                                                 F.lit("SIC"), F.lit("COMERCIA"), "period")))
+            Store(spark, f"{root}/rejected_inputs", refused.schema, ["folder"]).replace(refused)
         staged.commit()
 
     return _start(listing_stream, handle, root, "drop_refresh")
