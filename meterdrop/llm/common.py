@@ -58,3 +58,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(least, "hi").where("lo != m").select("lo", "m")
         edges = stage(small.union(least.select("hi", "m")).toDF("hi", "lo").distinct(), "links")
+
+
+def number_rows(df: DataFrame, *order) -> DataFrame:
+    """df with `position`, its place from 0 on in the given order, staged.
+
+    Rows are sorted in ranges, and each range starts after the rows of earlier
+    ones, so no task holds them all.
+    """
+    placed = stage(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "place", F.monotonically_increasing_id()), "ordered")
+    # One row per range.
+    ranges = placed.groupBy(F.shiftright("place", 33).alias("range")).agg(
+        F.count("*").alias("rows")).selectExpr(
+        "range", "sum(rows) over (order by range) - rows as earlier")
+    return placed.withColumn("range", F.shiftright("place", 33)).join(
+        F.broadcast(ranges), "range").withColumn(
+        "position", F.expr("earlier + (place & 8589934591L)")).drop("range", "place", "earlier")
