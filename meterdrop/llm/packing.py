@@ -140,7 +140,8 @@ def _pack_task(limits: Limits, encode: Callable[[pa.RecordBatch], Iterable[tuple
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None,
+                   limits: Limits = Limits()) -> DataFrame:
     """Pieces of whole documents: their ids, then id 0 as the end, all bearing loss.
 
     Gives doc_id, start (ids of the document before the piece), length, ids
