@@ -30,17 +30,17 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """ranked_ids, control and data of a block of unsigned 32-bit ids."""
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), ID)
+    counts = np.bincount(ids)
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), ID)
     rank[order] = np.arange(len(order))
-    values = rank[inverse]
+    values = rank[ids]
     extra = np.zeros(-(-len(values) // 4) * 4, np.uint8)
     extra[:len(values)] = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     control = (extra.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     used = np.arange(4) <= extra[:len(values), None]
     data = values.view(np.uint8).reshape(-1, 4)[used]
-    return distinct[order].astype(ID).tobytes(), control.tobytes(), data.tobytes()
+    return order.astype(ID).tobytes(), control.tobytes(), data.tobytes()
 
 
 def decode_ids(n_tokens: int, ranked_ids: bytes, control: bytes, data: bytes) -> np.ndarray:

@@ -8,9 +8,11 @@ tokenizers library, many in one call.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
-from array import array
+from itertools import chain, compress, repeat
+from operator import is_
 
 import numpy as np
 
@@ -24,21 +26,26 @@ _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
 # The byte-level alphabet: printable bytes stand for themselves, the others for
 # the characters from U+0100 on, in order.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_LETTERS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
+_OTHER = iter(range(256, 512))
+_ALPHABET = "".join(chr(b if b in _PRINTABLE else next(_OTHER)) for b in range(256))
+_NEW_LINE = _ALPHABET[10]
 _LOADED: dict[str, "WordCachedTokenizer"] = {}
 
 
 class WordCachedTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    max_words bounds the cache, which is emptied when full; results do not
-    depend on it.  Words over max_word_chars are encoded without being kept.
+    max_words bounds the cache, which keeps its first words once it is full;
+    results do not depend on it.  Words over max_word_chars are never kept.
     """
 
-    def __init__(self, definition: str, max_words: int = 700_000, max_word_chars: int = 60):
-        from tokenizers import Tokenizer
+    def __init__(self, definition: str, max_words: int = 1_200_000, max_word_chars: int = 60):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
+        # The same model for words that are already cut and in its own alphabet.
+        self._word_tokenizer = Tokenizer.from_str(definition)
+        self._word_tokenizer.pre_tokenizer = pre_tokenizers.Split(_NEW_LINE, "removed")
         self._words: dict[str, bytes] = {}
         self._marks = dict(zip(["", ".", ","], self._encode(["", ".", ","])))
         self._max_words = max_words
@@ -52,53 +59,57 @@ class WordCachedTokenizer:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, ID).tobytes() for e in found]
 
+    def _cut(self, ids: np.ndarray, words: list[str]) -> dict[str, bytes]:
+        """The ids of words encoded together, each of which a space opens; else nothing."""
+        cuts = 4 * np.flatnonzero(self._opens_word[ids])
+        if len(cuts) != len(words):
+            return {}
+        data, ends = ids.tobytes(), [*cuts[1:].tolist(), 4 * len(ids)]
+        return dict(zip(words, map(data.__getitem__, map(slice, cuts.tolist(), ends))))
+
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """ids of each word with the space before it.
 
-        Plain words go straight to the library's BPE model; all others take its
-        whole path, many in one call where none holds blanks of its own.
+        Letters go straight to the library's BPE model; all other words take its
+        whole path.  Many are encoded in one call where none holds blanks of its own.
         """
-        out, plain, rest = {}, [], []
-        tokenize, known = self._tokenizer.model.tokenize, self._words
+        known, out, plain, rest = self._words, {}, [], []
+        split = {w: m.groups() for w in words if (m := _PLAIN_WORD.fullmatch(w))}
+        stems = [s for s in {s for s, _ in split.values()} if s not in known]
+        for at in range(0, len(stems), 100):
+            part = stems[at:at + 100]
+            letters = codecs.charmap_decode(
+                (" " + "\n ".join(part)).encode(), "strict", _ALPHABET)[0]
+            found = self._word_tokenizer.encode_batch_fast([letters], add_special_tokens=False)
+            out.update(self._cut(np.array(found[0].ids, ID), part))
+        for w, (stem, mark) in split.items():
+            if mark:
+                out[w] = (out.get(stem) or known[stem]) + self._marks[mark]
         for w in words:
-            if m := _PLAIN_WORD.fullmatch(w):
-                stem, mark = m.groups()
-                ids = known.get(stem) or out.get(stem)
-                if ids is None:
-                    letters = f" {stem}".encode().decode("latin-1").translate(_BYTE_LETTERS)
-                    ids = out[stem] = array("I", [t.id for t in tokenize(letters)]).tobytes()
-                out[w] = ids + self._marks[mark]
-            elif w and w == w.strip() and " " not in w:
-                plain.append(w)
-            else:
-                rest.append(w)
+            if w not in split:
+                (plain if w and w == w.strip() and " " not in w else rest).append(w)
         for at in range(0, len(plain), 50):
             part = plain[at:at + 50]
-            ids = np.frombuffer(self._encode([" " + " ".join(part)])[0], ID)
-            cuts = np.flatnonzero(self._opens_word[ids])
-            if len(cuts) == len(part):
-                data, ends = ids.tobytes(), [*(4 * cuts[1:]).tolist(), 4 * len(ids)]
-                out.update(zip(part, map(data.__getitem__, map(slice, (4 * cuts).tolist(), ends))))
-            else:
-                rest += part
+            found = self._cut(np.frombuffer(self._encode([" " + " ".join(part)])[0], ID), part)
+            out.update(found)
+            rest += () if found else part
         out.update(zip(rest, self._encode([" " + w for w in rest])))
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the library gives them without special tokens added."""
-        if len(self._words) > self._max_words:
-            self._words.clear()
         cut = [_WORD_GAP.split(t) if _BLANK_RUN.search(t) else t.split(" ") for t in texts]
         firsts = self._encode([words.pop(0) for words in cut])
         found = self._words
-        new = set().union(*cut).difference(found)
-        if new:
-            learnt = self._learn(list(new))
-            long = {w: i for w, i in learnt.items() if len(w) > self._max_word_chars}
-            found.update((w, i) for w, i in learnt.items() if w not in long)
-            if long:
-                found = {**long, **{w: found[w] for w in set().union(*cut) if w not in long}}
-        return [first + b"".join(map(found.__getitem__, words)) for first, words in zip(firsts, cut)]
+        flat = list(chain.from_iterable(cut))
+        learnt = self._learn(list(set(compress(flat, map(is_, map(found.get, flat), repeat(None))))))
+        found.update(learnt)
+        out = [first + b"".join(map(found.__getitem__, words)) for first, words in zip(firsts, cut)]
+        full = len(found) > self._max_words
+        for word in learnt:
+            if full or len(word) > self._max_word_chars:
+                del found[word]
+        return out
 
 
 def tokenizer(definition: str) -> WordCachedTokenizer:
