@@ -39,7 +39,7 @@ class WordCachedTokenizer:
     results do not depend on it.  Words over max_word_chars are never kept.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_200_000, max_word_chars: int = 60):
+    def __init__(self, definition: str, max_words: int = 900_000, max_word_chars: int = 60):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
