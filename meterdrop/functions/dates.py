@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A month folder named YYYY-MM.
-PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A daily serial MMDD.
-DAY_SERIAL_PATTERN = r"^[0-9]{4}$"
+DAY_SERIAL_PATTERN = r"^[0-9]{4}\z"
 
 
 def reading_date(period: Column, serial: Column) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,28 +22,41 @@ MISSING_TOKENS = frozenset(["", "NA", "NaN", "NULL", "null", "N/A", "nan"])
 DELIMITER = ";"
 QUOTE = '"'
 BATCH_ROWS = 8192
+LONE_CR = re.compile(r"\r(?!\n)")
 
 
 def records(text: str) -> Iterator[list[str]]:
-    """Non-blank records of the text, each a list of unquoted fields."""
+    """Non-blank records of the text, each a list of unquoted fields of any length.
+
+    A CR without LF is text; the csv module would end a line there, so another
+    character stands in for it while the text is split.
+    """
+    csv.field_size_limit(sys.maxsize)
+    stand_in = None
+    if LONE_CR.search(text):
+        stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+        text = LONE_CR.sub(stand_in, text)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=DELIMITER, quotechar=QUOTE,
                         doublequote=True, strict=False)
     for fields in reader:
         if fields:
-            yield fields
+            yield [f.replace(stand_in, "\r") for f in fields] if stand_in else fields
 
 
 def unique_names(raw: list[str]) -> list[str]:
-    """Header names with '.1', '.2' ... appended to repeats, in order of appearance."""
-    seen: dict[str, int] = {}
+    """Header names with '.1', '.2' ... appended to repeats, in order of appearance.
+
+    A number whose name the header itself holds is passed over, so all names differ.
+    """
+    written, used, count = set(raw), set(), dict.fromkeys(raw, 0)
     names = []
     for name in raw:
-        if name in seen:
-            seen[name] += 1
-            names.append(f"{name}.{seen[name]}")
-        else:
-            seen[name] = 0
-            names.append(name)
+        unique = name
+        while unique in used or (unique != name and unique in written):
+            count[name] += 1
+            unique = f"{name}.{count[name]}"
+        used.add(unique)
+        names.append(unique)
     return names
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Cells that mean "no value" in the published ';'-separated files.
 MISSING_TOKENS = ["", "NA", "NaN", "NULL", "null", "N/A", "nan"]
 # A plain decimal number: optional sign, digits, optional '.' and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # A whole number: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def is_missing(text: Column) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType)
 
 from meterdrop.functions.delimited import cells_mapper, headers_mapper
@@ -123,6 +123,3 @@ def column_types(cells: DataFrame) -> DataFrame:
                  .when(F.col("not_dec") == 0, F.lit("double"))
                  .otherwise(F.lit("string")))
     return agg.select(*TABLE, "column_name", data_type.alias("data_type"), "non_null")
-
-
-TARGETS_TYPE = ArrayType(StringType())

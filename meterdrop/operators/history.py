@@ -18,7 +18,7 @@ from meterdrop.operators.catalog import FACTORS_FAMILY, READINGS_FAMILY, file_ca
 
 def listing_as_of(listing: DataFrame, moment: dt.datetime) -> DataFrame:
     """The listing rows seen by ``moment`` (listed_at <= moment)."""
-    return listing.where(F.col("listed_at") <= F.lit(moment).cast("timestamp_ntz"))
+    return listing.where(F.col("listed_at") <= F.lit(moment.isoformat(" ")).cast("timestamp_ntz"))
 
 
 def catalog_as_of(listing: DataFrame, moment: dt.datetime) -> DataFrame:
@@ -43,7 +43,7 @@ def changed_paths(listing: DataFrame, moment: dt.datetime) -> DataFrame:
     Re-listings of an already seen modification time do not count.  One
     aggregate per (path, modified_at), then one per path.
     """
-    cut = F.lit(moment).cast("timestamp_ntz")
+    cut = F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
     pubs = (listing.groupBy("path", "modified_at")
             .agg(F.bool_or(F.col("listed_at") <= cut).alias("seen_before"),
                  F.bool_or(F.col("listed_at") > cut).alias("seen_after")))

@@ -251,7 +251,8 @@ def consolidate_family(spark: SparkSession, folder: str, family: str = "cgmora",
     """One family and version of each folder stacked into one table."""
     drop = Drop(spark, folder)
     wanted = (F.col("family") == F.lit(family)) & (F.col("version") == F.lit(version))
-    cells = cons.consolidate(drop.texts.where(wanted), drop.table_schema.where(wanted))
+    texts = drop.texts.where(wanted)
+    cells = cons.consolidate(texts, cons.consolidated_schema(cons.file_headers(texts), texts))
     return cells.select("retailer", "period", "path", "list_pos", "row_index", "column_pos",
                         "column_name", "value")
 

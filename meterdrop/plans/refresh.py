@@ -37,10 +37,10 @@ def refresh_changed_scopes(spark: SparkSession, folder: str, moment: dt.datetime
     with Drop(spark, folder) as drop:
         scopes = scopes_to_refresh(drop.input("meter_files"), moment)
         fresh = drop.monthly.join(scopes.select(*SCOPE), SCOPE, "left_semi")
-        write_partitioned(fresh, table, SCOPE)
+        write_partitioned(fresh, table, SCOPE, touched=scopes)
     return scopes
 
 
 def read_report(spark: SparkSession, table: str) -> DataFrame:
     """The monthly report table as a DataFrame with its declared types."""
-    return read_partitioned(spark, table, MONTHLY_SCHEMA)
+    return read_partitioned(spark, table, MONTHLY_SCHEMA, SCOPE)

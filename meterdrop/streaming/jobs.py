@@ -67,7 +67,7 @@ class ListingStore:
         self.store = Store(spark, f"{root}/listing", schema, ["folder"])
 
     def stage(self, batch: DataFrame) -> "StagedListing":
-        key = ["path", "modified_at", "listed_at"]
+        key = ["path", "modified_at", "listed_at", "size_bytes"]
         rows = (batch.select(*LISTING_SCHEMA.fieldNames())
                 .withColumn("folder", folder_of(F.col("path"))).dropDuplicates(key))
         stored = self.store.rows_of(rows.select("folder"))
@@ -92,7 +92,7 @@ class StagedListing:
 
     def commit(self) -> None:
         if not self.new_rows.isEmpty():
-            self.store.append_new(self.new_rows, ["path", "modified_at", "listed_at"])
+            self.store.append_new(self.new_rows, ["path", "modified_at", "listed_at", "size_bytes"])
 
 
 def _catalog_tables(spark: SparkSession, root: str, listing: DataFrame):
@@ -338,13 +338,14 @@ def start_drop_refresh(listing_stream: DataFrame, reading_rows: DataFrame,
             scopes = _changed_scopes(drop.catalog, staged.new_publications,
                                      [READINGS_FAMILY, FACTORS_FAMILY])
             monthly_store, daily_store = _report_stores(spark, root)
-            monthly_store.replace(drop.monthly.join(scopes, SCOPE, "left_semi"))
-            daily_store.replace(drop.daily.join(scopes, SCOPE, "left_semi"))
+            monthly_store.replace(drop.monthly.join(scopes, SCOPE, "left_semi"), scopes)
+            daily_store.replace(drop.daily.join(scopes, SCOPE, "left_semi"), scopes)
             refused = quarantine(drop).withColumn(
                 "folder", F.coalesce(folder_of(F.col("path")),
                                      F.concat_ws("/", F.lit("/UsuariosK"), "retailer",
                                                  F.lit("SIC"), F.lit("COMERCIA"), "period")))
-            Store(spark, f"{root}/rejected_inputs", refused.schema, ["folder"]).replace(refused)
+            Store(spark, f"{root}/rejected_inputs", refused.schema, ["folder"]).replace(
+                refused, staged.new_rows.select("folder"))
         staged.commit()
 
     return _start(listing_stream, handle, root, "drop_refresh")
