@@ -1,8 +1,4 @@
-"""IEEE arithmetic for the loss adjustment.
-
-Spark's ANSI mode raises on division by zero; the reports instead follow
-floating-point rules, so x/0 is +inf or -inf by sign and 0/0 is NaN.
-"""
+"""Totals that skip missing values, across columns and across rows."""
 
 from __future__ import annotations
 
@@ -11,25 +7,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INF = float("inf")
-
-
-def ieee_divide(value: Column, divisor: Column) -> Column:
-    """value / divisor with x/0 = +-inf, 0/0 = NaN, x/NaN = NaN, null kept."""
-    return F.when(divisor == 0, value * F.lit(INF)).otherwise(value / divisor)
-
 
 def row_sum(columns: list[Column]) -> Column:
     """Left-to-right sum of columns, skipping nulls (an all-null row is 0)."""
     return reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(0.0)) for c in columns])
 
 
-def row_sum_skip_nan(columns: list[Column]) -> Column:
-    """Left-to-right sum skipping nulls and NaN; +inf and -inf together give NaN."""
-    return reduce(lambda a, b: a + b,
-                  [F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0)) for c in columns])
-
-
 def sum_skip_nan(column: Column) -> Column:
     """Aggregate sum skipping NaN values; an empty sum is 0."""
     return F.coalesce(F.sum(F.nanvl(column, F.lit(0.0))), F.lit(0.0))

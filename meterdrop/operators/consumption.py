@@ -6,16 +6,18 @@ the frontier's loss factor refers the energy to the grid operator's level
 than ``OA`` (embedded); then all of its rows are divided, ``OA`` rows included.
 The divisor is the sum of the frontier's final factor rows; a missing factor
 divides by 0 and a null factor by NaN, under floating-point rules.
+
+``lines`` below are accepted rows of ``readings.line_totals``.  Reports total them
+first, and only the totals meet divisors and scopes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterdrop import SCOPE
-from meterdrop.functions.arith import ieee_divide, row_sum, row_sum_skip_nan, sum_skip_nan
-from meterdrop.operators.readings import HOURS
+from meterdrop.functions.arith import sum_skip_nan
 
 EMBEDDED_FLOW = "OA"
 BASE_VERSION = "TxF"
@@ -24,91 +26,95 @@ ADJUSTED_COLUMNS = ["path", "source_row", *SCOPE, "frontier", "flow", "reading_d
                     "consumption_stn", "consumption_or"]
 
 
-def eligible_frontiers(dated: DataFrame) -> DataFrame:
+def _divides() -> Column:
+    return F.col("flow").isNull() | (F.col("flow") != F.lit(EMBEDDED_FLOW))
+
+
+def eligible_frontiers(lines: DataFrame) -> DataFrame:
     """Per scope and frontier: whether its readings are divided, and its row count."""
-    flow = F.col("flow")
-    divides = flow.isNull() | (flow != F.lit(EMBEDDED_FLOW))
-    return (dated.groupBy(*SCOPE, "frontier")
-            .agg(F.bool_or(divides).alias("eligible"),
+    return (lines.groupBy(*SCOPE, "frontier")
+            .agg(F.bool_or(_divides()).alias("eligible"),
                  F.count(F.lit(1)).alias("rows")))
 
 
-def _status(divisor_found, divisor, state_rows):
-    return (F.when(~divisor_found, F.lit("missing"))
-            .when(divisor.isNull(), F.lit("null"))
-            .when(divisor == 0, F.lit("zero"))
-            .when(state_rows > 1, F.lit("multiple")))
+def _with_divisors(rows: DataFrame, divisors: DataFrame) -> DataFrame:
+    """Add each frontier's divisor, its number of state rows, and its status.
 
+    The status is null for a divisor of one row that is neither null nor 0.
+    """
+    found = divisors.withColumn("found", F.lit(True))
+    divisor, state_rows = F.col("divisor"), F.coalesce("state_rows", F.lit(0).cast("bigint"))
+    status = (F.when(F.col("found").isNull(), F.lit("missing"))
+              .when(divisor.isNull(), F.lit("null"))
+              .when(divisor == 0, F.lit("zero"))
+              .when(state_rows > 1, F.lit("multiple")))
+    return (rows.join(found, SCOPE + ["frontier"], "left")
+            .withColumns({"state_rows": state_rows, "status": status}).drop("found"))
 
-def frontier_terms(dated: DataFrame, divisors: DataFrame, readiness: DataFrame) -> DataFrame:
-    """One row per frontier of a ready scope: eligibility, divisor and status.
 
-    This is the small side of the adjustment join: one row per frontier, not
-    per reading.
-    """
-    ready = readiness.where("ready").select(*SCOPE)
-    frontiers = eligible_frontiers(dated).join(ready, SCOPE, "left_semi")
-    found = divisors.withColumn("divisor_found", F.lit(True))
-    joined = frontiers.join(found, SCOPE + ["frontier"], "left")
-    has = F.coalesce(F.col("divisor_found"), F.lit(False))
-    divisor_used = F.when(~has, F.lit(0.0)).otherwise(
-        F.coalesce(F.col("divisor"), F.lit(float("nan"))))
-    status = _status(has, F.col("divisor"), F.col("state_rows"))
-    return joined.select(
-        *SCOPE, "frontier", "eligible",
-        F.when(F.col("eligible"), divisor_used).alias("divisor_used"),
-        F.when(F.col("eligible"), F.coalesce(status, F.lit("ok"))).alias("factor_status"),
-        F.when(has, F.col("divisor")).alias("divisor"),
-        F.when(has, F.col("state_rows")).otherwise(F.lit(0)).cast("bigint").alias("state_rows"),
-        status.alias("degenerate"))
+def _ready(rows: DataFrame, readiness: DataFrame) -> DataFrame:
+    return rows.join(readiness.where("ready").select(*SCOPE), SCOPE, "left_semi")
 
 
-def degenerate_factors(terms: DataFrame) -> DataFrame:
+def degenerate_factors(lines: DataFrame, divisors: DataFrame, readiness: DataFrame) -> DataFrame:
     """Eligible frontiers whose divisor is missing, null, zero or several rows."""
-    return (terms.where(F.col("eligible") & F.col("degenerate").isNotNull())
-            .select(*SCOPE, "frontier", F.col("degenerate").alias("factor_status"),
+    frontiers = _ready(eligible_frontiers(lines).where("eligible"), readiness)
+    return (_with_divisors(frontiers, divisors).where(F.col("status").isNotNull())
+            .select(*SCOPE, "frontier", F.col("status").alias("factor_status"),
                     "divisor", "state_rows"))
 
 
-def adjusted_hours(dated: DataFrame, terms: DataFrame) -> DataFrame:
-    """Readings of ready scopes with each hour divided where the frontier is eligible."""
-    joined = dated.join(terms.drop("divisor", "state_rows", "degenerate"),
-                        SCOPE + ["frontier"])
-    d = F.col("divisor_used")
-    adjusted = {f"or_{h}": F.when(F.col("eligible"), ieee_divide(F.col(h), d))
-                .otherwise(F.col(h)) for h in HOURS}
-    return joined.withColumns(adjusted)
+def adjust(totals: DataFrame, divisors: DataFrame, readiness: DataFrame) -> DataFrame:
+    """Totals of ready scopes with the total after division, ``consumption_or``.
 
+    ``totals`` holds lines or groups of lines of one frontier each.  All hours of
+    a frontier share one divisor, so dividing their total gives the total of the
+    divided hours; a divisor of 0 gives ``over_zero``, and an unknown one NaN
+    hours, which totals skip.  The window spans one frontier's rows in a month.
+    """
+    frontier = Window.partitionBy(*SCOPE, "frontier")
+    marked = _ready(totals, readiness).withColumn("eligible", F.bool_or(_divides()).over(frontier))
+    eligible, used, stn = F.col("eligible"), F.col("divisor_used"), F.col("consumption_stn")
+    divisor_used = (F.when(F.col("status") == "missing", F.lit(0.0))
+                    .otherwise(F.coalesce("divisor", F.lit(float("nan")))))
+    return (_with_divisors(marked, divisors)
+            .withColumn("divisor_used", F.when(eligible, divisor_used))
+            .withColumns({
+                "factor_status": F.when(eligible, F.coalesce("status", F.lit("ok"))),
+                "consumption_or": (F.when(~eligible, stn)
+                                   .when(F.isnan(used), F.lit(0.0))
+                                   .when(used == 0, F.col("over_zero"))
+                                   .otherwise(stn / used))}))
+
+
+def adjusted_readings(lines: DataFrame, divisors: DataFrame, readiness: DataFrame) -> DataFrame:
+    """Each reading row of a ready scope with divisor, status and both totals."""
+    return adjust(lines, divisors, readiness).select(*ADJUSTED_COLUMNS)
 
-def with_row_totals(adjusted: DataFrame) -> DataFrame:
-    """Add the row's STN total (hours as published) and OR total (adjusted)."""
-    return adjusted.withColumns({
-        "consumption_stn": row_sum([F.col(h) for h in HOURS]),
-        "consumption_or": row_sum_skip_nan([F.col(f"or_{h}") for h in HOURS]),
-    })
 
+def _totals(lines: DataFrame, *keys: str) -> DataFrame:
+    """Lines totalled per scope, frontier, flow and further keys, before any join."""
+    return (lines.groupBy(*SCOPE, "frontier", "flow", *keys)
+            .agg(F.count(F.lit(1)).alias("reading_rows"),
+                 F.sum("consumption_stn").alias("consumption_stn"),
+                 sum_skip_nan(F.col("over_zero")).alias("over_zero")))
 
-def adjusted_readings(dated: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each reading row of a ready scope with divisor, status and both totals."""
-    return with_row_totals(adjusted_hours(dated, terms)).select(*ADJUSTED_COLUMNS)
 
-
-def monthly_report(adjusted: DataFrame) -> DataFrame:
+def monthly_report(lines: DataFrame, divisors: DataFrame, readiness: DataFrame) -> DataFrame:
     """Monthly OR and STN totals per frontier and flow; null flows are dropped."""
-    return (adjusted.where(F.col("flow").isNotNull())
-            .groupBy(*SCOPE, "frontier", "flow")
-            .agg(sum_skip_nan(F.col("consumption_or")).alias("consumption_or"),
-                 F.sum("consumption_stn").alias("consumption_stn")))
+    return (adjust(_totals(lines), divisors, readiness).where(F.col("flow").isNotNull())
+            .select(*SCOPE, "frontier", "flow", "consumption_or", "consumption_stn"))
 
 
-def daily_report(adjusted: DataFrame) -> DataFrame:
+def daily_report(lines: DataFrame, divisors: DataFrame, readiness: DataFrame) -> DataFrame:
     """Daily OR totals per frontier, flow and reading date; null flows dropped."""
-    return (adjusted.where(F.col("flow").isNotNull())
-            .groupBy(*SCOPE, "frontier", "flow", "reading_date")
-            .agg(sum_skip_nan(F.col("consumption_or")).alias("consumption_or")))
+    return (adjust(_totals(lines, "reading_date"), divisors, readiness)
+            .where(F.col("flow").isNotNull())
+            .select(*SCOPE, "frontier", "flow", "reading_date", "consumption_or"))
 
 
-def grid_operator_report(dated: DataFrame, terms: DataFrame) -> DataFrame:
+def grid_operator_report(lines: DataFrame, divisors: DataFrame,
+                         readiness: DataFrame) -> DataFrame:
     """Monthly OR and STN totals per grid operator and flow of every scope.
 
     Each reading row counts for the grid operator it names, so a frontier
@@ -120,14 +126,9 @@ def grid_operator_report(dated: DataFrame, terms: DataFrame) -> DataFrame:
     and the frontier count needs no distinct aggregation.  Null flows are
     dropped as in the monthly report; a null operator is its own group.
     """
-    rows = (with_row_totals(adjusted_hours(dated, terms))
-            .where(F.col("flow").isNotNull()))
-    keys = [*SCOPE, "grid_operator", "flow"]
-    shares = (rows.groupBy(*keys, "frontier")
-              .agg(F.count(F.lit(1)).alias("reading_rows"),
-                   sum_skip_nan(F.col("consumption_or")).alias("consumption_or"),
-                   F.sum("consumption_stn").alias("consumption_stn")))
-    return (shares.groupBy(*keys)
+    shares = adjust(_totals(lines, "grid_operator"), divisors, readiness)
+    return (shares.where(F.col("flow").isNotNull())
+            .groupBy(*SCOPE, "grid_operator", "flow")
             .agg(F.count(F.lit(1)).alias("frontiers"),
                  F.sum("reading_rows").alias("reading_rows"),
                  sum_skip_nan(F.col("consumption_or")).alias("consumption_or"),

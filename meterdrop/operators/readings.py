@@ -5,13 +5,17 @@ Each ``aenc`` file holds one day of hourly readings per metering point
 delivered twice, so a (path, source_row) pair counts once.  Files whose folder
 or serial do not give a valid date are rejected whole, and lines with a null
 code or an unparseable hour are quarantined with the reason.
+
+Reports need only the totals of a line, so ``line_totals`` reduces each line to
+them in the task that scans it, and the 24 hours never enter a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterdrop.functions.arith import row_sum
 from meterdrop.functions.dates import reading_date
 from meterdrop.functions.values import is_missing, parse_number
 from meterdrop.operators.catalog import READINGS_FAMILY
@@ -42,48 +46,73 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     return rows.repartition(*key).dropDuplicates(key)
 
 
-def classified_readings(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lines of dated reading files, parsed, each with a reject reason or null.
+def _dated_files(catalog: DataFrame) -> DataFrame:
+    return reading_files(catalog).where(F.col("reading_date").isNotNull()).drop("size_bytes")
 
-    Hours are parsed in their own projection and validated from the parsed
-    values (an hour is bad when it is not a missing token and does not
-    parse), so each hour's pattern match runs once per row.
-    The join to the file table is many-to-one on path; adaptive execution
-    broadcasts the file table when it is small and splits skewed paths
-    otherwise.
+
+def _parsed(reading_rows: DataFrame) -> DataFrame:
+    """Lines with their hours parsed, in a projection of its own.
+
+    Later steps use each hour several times; apart from them, its pattern match
+    runs once per line.
     """
-    files = reading_files(catalog).where(F.col("reading_date").isNotNull()).drop("size_bytes")
-    lines = distinct_lines(reading_rows).join(files, "path")
-    parsed = lines.withColumns({h: parse_number(F.col(t)) for h, t in zip(HOURS, HOUR_TEXT)})
+    return reading_rows.withColumns({h: parse_number(F.col(t)) for h, t in zip(HOURS, HOUR_TEXT)})
+
+
+def _checked() -> list[Column]:
+    """The identity of a parsed line, its reject reason (or null) and first bad column."""
     bad_column = F.coalesce(*[
         F.when(~is_missing(F.col(t)) & F.col(h).isNull(), F.lit(t))
         for h, t in zip(HOURS, HOUR_TEXT)])
     code = F.col("codigo_sic")
     reason = (F.when(code.isNull(), F.lit("null_code"))
               .when(bad_column.isNotNull(), F.lit("bad_number")))
-    return parsed.select(
-        "path", "source_row", "retailer", "period", "version", "serial", "reading_date",
-        F.lower(code).alias("frontier"), F.col("impo_expo").alias("flow"),
-        F.col("operador_red").alias("grid_operator"), *HOURS,
-        reason.alias("reason"), F.when(code.isNotNull(), bad_column).alias("bad_column"))
+    return [F.col("path"), F.col("source_row"), F.lower(code).alias("frontier"),
+            F.col("impo_expo").alias("flow"), F.col("operador_red").alias("grid_operator"),
+            reason.alias("reason"), F.when(code.isNotNull(), bad_column).alias("bad_column")]
+
 
+def hour_totals() -> dict[str, Column]:
+    """What the reports need of a line's 24 parsed hours.
+
+    ``consumption_stn`` is their total.  ``over_zero`` is the total of the hours
+    divided by 0: an infinity with the sign of the hours, NaN when both signs
+    occur, and 0 without any hour other than 0.
+    """
+    high, low = F.greatest(*HOURS), F.least(*HOURS)
+    over_zero = (F.when((high > 0) & (low < 0), F.lit(float("nan")))
+                 .when(high > 0, F.lit(float("inf")))
+                 .when(low < 0, F.lit(float("-inf")))
+                 .otherwise(F.lit(0.0)))
+    return {"consumption_stn": row_sum([F.col(h) for h in HOURS]), "over_zero": over_zero}
 
-def accepted_readings(classified: DataFrame) -> DataFrame:
-    """The accepted rows of classified_readings, as the dated readings table."""
-    return classified.where(F.col("reason").isNull()).select(*DATED_COLUMNS)
 
+def line_totals(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lines of dated reading files with their totals and a reject reason or null.
 
-def rejected_readings(classified: DataFrame) -> DataFrame:
-    """The quarantined rows of classified_readings."""
-    return (classified.where(F.col("reason").isNotNull())
+    The join to the file table is many-to-one on path; adaptive execution
+    broadcasts the file table when it is small and splits skewed paths
+    otherwise.  It comes before the copies are dropped, so lines of other files
+    are not shuffled.
+    """
+    lines = _parsed(reading_rows).select(
+        *_checked(), *[total.alias(name) for name, total in hour_totals().items()])
+    return distinct_lines(lines.join(_dated_files(catalog), "path"))
+
+
+def accepted(lines: DataFrame) -> DataFrame:
+    """The lines without a reject reason."""
+    return lines.where(F.col("reason").isNull()).drop("reason", "bad_column")
+
+
+def rejected(lines: DataFrame) -> DataFrame:
+    """The quarantined lines: null_code or bad_number with the first bad column."""
+    return (lines.where(F.col("reason").isNotNull())
             .select("path", "source_row", "reason", "bad_column"))
 
 
 def dated_readings(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accepted reading lines with scope, date, lower-cased frontier and 24 hours."""
-    return accepted_readings(classified_readings(reading_rows, catalog))
-
-
-def reading_rejects(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Quarantined reading lines: null_code or bad_number with the first bad column."""
-    return rejected_readings(classified_readings(reading_rows, catalog))
+    lines = distinct_lines(reading_rows.join(_dated_files(catalog), "path"))
+    files = ["retailer", "period", "version", "serial", "reading_date"]
+    return accepted(_parsed(lines).select(*_checked(), *files, *HOURS)).select(*DATED_COLUMNS)

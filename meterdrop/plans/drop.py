@@ -1,9 +1,9 @@
-"""The lazy plan of one drop: catalog, readings, factors and reports.
+"""The plan of one drop: catalog, readings, factors and reports.
 
-Every property returns a DataFrame built from the drop tables; nothing runs
-until an action or a write.  Each report is a single Catalyst plan from the
-Parquet scans to the result, so column pruning and filter pushdown reach the
-scans.
+Every property returns a DataFrame built from the drop tables.  The catalog and
+the validated snapshots, small tables that several branches read, are written as
+work tables on first use; all else is one Catalyst plan from the Parquet scans to
+the result, so column pruning and filter pushdown reach the scans.
 """
 
 from __future__ import annotations
@@ -58,13 +58,13 @@ class Drop:
         the name-parsing predicates through the join on path onto every row of
         the reading and factor scans (a checkpoint keeps those constraints).
         """
-        return self._staged(cat.file_catalog(self.input("meter_files")), "catalog")
+        return self.staged(cat.file_catalog(self.input("meter_files")), "catalog")
 
-    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a new work folder and return it read back.
 
         Intermediate tables that several branches of a report read (the
-        catalog, the validated readings and snapshots) are computed once this
+        catalog, the validated snapshots) are computed once this
         way, and their lineage is cut so that a lost executor recomputes from
         the stored table rather than from the raw inputs.
         """
@@ -99,24 +99,31 @@ class Drop:
 
     # readings
     @cached_property
-    def classified_readings(self) -> DataFrame:
-        """Every reading line of a dated file, parsed and with its reject reason."""
-        return self._staged(rd.classified_readings(self.input("reading_rows"), self.catalog),
-                            "classified-readings")
+    def line_totals(self) -> DataFrame:
+        """Every reading line of a dated file with its totals and its reject reason."""
+        return rd.line_totals(self.input("reading_rows"), self.catalog)
+
+    def keep_line_totals(self) -> None:
+        """Store the totals of all lines, for jobs that write several reports from them."""
+        self.line_totals = self.staged(self.line_totals, "line-totals")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return rd.accepted(self.line_totals)
 
     @cached_property
     def dated(self) -> DataFrame:
-        return rd.accepted_readings(self.classified_readings)
+        return rd.dated_readings(self.input("reading_rows"), self.catalog)
 
     @cached_property
     def reading_rejects(self) -> DataFrame:
-        return rd.rejected_readings(self.classified_readings)
+        return rd.rejected(self.line_totals)
 
     # factors
     @cached_property
     def classified_factors(self) -> DataFrame:
         """Every snapshot line of a cataloged file, parsed and with its reject reason."""
-        return self._staged(fac.classified_factor_rows(self.input("factor_rows"), self.catalog),
+        return self.staged(fac.classified_factor_rows(self.input("factor_rows"), self.catalog),
                             "classified-factors")
 
     @cached_property
@@ -136,21 +143,13 @@ class Drop:
         return fac.factor_divisors(self.state)
 
     # consumption
-    @cached_property
-    def terms(self) -> DataFrame:
-        return con.frontier_terms(self.dated, self.divisors, self.readiness)
-
-    @cached_property
-    def adjusted(self) -> DataFrame:
-        return con.adjusted_readings(self.dated, self.terms)
-
     @cached_property
     def monthly(self) -> DataFrame:
-        return con.monthly_report(self.adjusted)
+        return con.monthly_report(self.lines, self.divisors, self.readiness)
 
     @cached_property
     def daily(self) -> DataFrame:
-        return con.daily_report(self.adjusted)
+        return con.daily_report(self.lines, self.divisors, self.readiness)
 
     # text families
     @cached_property

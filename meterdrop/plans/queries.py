@@ -126,17 +126,19 @@ def code_case_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def eligible_frontiers(spark: SparkSession, folder: str) -> DataFrame:
     """Which frontiers have their readings divided by the loss factor."""
-    return con.eligible_frontiers(Drop(spark, folder).dated)
+    return con.eligible_frontiers(Drop(spark, folder).lines)
 
 
 def degenerate_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible frontiers with a missing, null, zero or multi-row divisor."""
-    return con.degenerate_factors(Drop(spark, folder).terms)
+    drop = Drop(spark, folder)
+    return con.degenerate_factors(drop.lines, drop.divisors, drop.readiness)
 
 
 def adjusted_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Reading rows with divisor, status and totals before and after adjustment."""
-    return Drop(spark, folder).adjusted
+    drop = Drop(spark, folder)
+    return con.adjusted_readings(drop.lines, drop.divisors, drop.readiness)
 
 
 def monthly_consumption_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,18 +153,20 @@ def daily_consumption_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_report_index(spark: SparkSession, folder: str) -> DataFrame:
     """The published workbook's row index of each daily report row."""
-    return con.daily_report_index(Drop(spark, folder).daily)
+    drop = Drop(spark, folder)
+    return con.daily_report_index(drop.staged(drop.daily, "daily-report"))
 
 
 def grid_operator_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Loss-adjusted monthly consumption per grid operator and flow of every scope."""
     drop = Drop(spark, folder)
-    return con.grid_operator_report(drop.dated, drop.terms)
+    return con.grid_operator_report(drop.lines, drop.divisors, drop.readiness)
 
 
 def version_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Later versions' monthly totals against version TxF."""
-    return con.version_comparison(Drop(spark, folder).monthly)
+    drop = Drop(spark, folder)
+    return con.version_comparison(drop.staged(drop.monthly, "monthly-report"))
 
 
 def requested_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +276,7 @@ def requested_consolidations(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly and daily report workbooks of every ready scope."""
     drop = Drop(spark, folder)
+    drop.keep_line_totals()
     indexed = con.daily_report_index(drop.daily, keep=("consumption_or",))
     return wb.report_workbooks(drop.readiness, drop.monthly, indexed)
 

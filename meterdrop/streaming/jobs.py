@@ -225,8 +225,7 @@ def start_daily_consumption(readings_stream: DataFrame, factors_stream: DataFram
             .join(touched, SCOPE, "left_semi")
         snaps = snap_store.rows_of(touched.select(*FOLDER)).join(touched, SCOPE, "left_semi")
         divisors = fac.factor_divisors(fac.factor_state(snaps))
-        terms = con.frontier_terms(dated, divisors, readiness)
-        daily = con.daily_report(con.adjusted_readings(dated, terms))
+        daily = con.daily_report(dated.withColumns(rd.hour_totals()), divisors, readiness)
         _report_stores(spark, root)[1].replace(daily)
         batch.unpersist()
 
@@ -337,6 +336,7 @@ def start_drop_refresh(listing_stream: DataFrame, reading_rows: DataFrame,
                   factor_rows=factor_rows) as drop:
             scopes = _changed_scopes(drop.catalog, staged.new_publications,
                                      [READINGS_FAMILY, FACTORS_FAMILY])
+            drop.keep_line_totals()
             monthly_store, daily_store = _report_stores(spark, root)
             monthly_store.replace(drop.monthly.join(scopes, SCOPE, "left_semi"), scopes)
             daily_store.replace(drop.daily.join(scopes, SCOPE, "left_semi"), scopes)
