@@ -223,3 +223,24 @@ def code_case_variants(state: DataFrame) -> DataFrame:
             .groupBy(*SCOPE, "frontier")
             .agg(F.sort_array(F.collect_set("code")).alias("spellings"))
             .where(F.size("spellings") >= 2))
+
+
+def factor_change_log(states: DataFrame) -> DataFrame:
+    """Each frontier's sequence of effective factors, with the file that set each.
+
+    ``states`` is factor_state_by_snapshot.  A row is given for the first file with
+    the frontier and for each file after which its list of factors (every copy,
+    ascending, nulls last) differs from the one before.  Case variants of a code
+    are one frontier.
+    """
+    copies = F.array_repeat("factor", F.col("copies").cast("int"))
+    lists = (states.groupBy(*SCOPE, F.lower("code").alias("frontier"), "serial", "list_pos")
+             .agg(F.array_sort(F.flatten(F.collect_list(copies))).alias("factors"),
+                  F.when(F.count_if(F.col("factor").isNull()) == 0,
+                         F.sum(F.col("factor") * F.col("copies"))).alias("divisor")))
+    in_order = Window.partitionBy(*SCOPE, "frontier").orderBy("list_pos")
+    return (lists.withColumn("before", F.lag("factors").over(in_order))
+            .where(~F.col("factors").eqNullSafe(F.col("before")))
+            .select(*SCOPE, "frontier",
+                    F.row_number().over(in_order).cast("bigint").alias("change_no"),
+                    "serial", "list_pos", "factors", "divisor"))

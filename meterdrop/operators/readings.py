@@ -12,9 +12,13 @@ them in the task that scans it, and the 24 hours never enter a shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterdrop import SCOPE
 from meterdrop.functions.arith import row_sum
 from meterdrop.functions.dates import reading_date
 from meterdrop.functions.values import is_missing, parse_number
@@ -77,14 +81,18 @@ def hour_totals() -> dict[str, Column]:
 
     ``consumption_stn`` is their total.  ``over_zero`` is the total of the hours
     divided by 0: an infinity with the sign of the hours, NaN when both signs
-    occur, and 0 without any hour other than 0.
+    occur, and 0 without any hour other than 0.  ``read_hours`` has bit i set when
+    the i-th hour has a value.
     """
     high, low = F.greatest(*HOURS), F.least(*HOURS)
     over_zero = (F.when((high > 0) & (low < 0), F.lit(float("nan")))
                  .when(high > 0, F.lit(float("inf")))
                  .when(low < 0, F.lit(float("-inf")))
                  .otherwise(F.lit(0.0)))
-    return {"consumption_stn": row_sum([F.col(h) for h in HOURS]), "over_zero": over_zero}
+    read = [F.when(F.col(h).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+            for i, h in enumerate(HOURS)]
+    return {"consumption_stn": row_sum([F.col(h) for h in HOURS]), "over_zero": over_zero,
+            "read_hours": reduce(add, read)}
 
 
 def line_totals(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -116,3 +124,38 @@ def dated_readings(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     lines = distinct_lines(reading_rows.join(_dated_files(catalog), "path"))
     files = ["retailer", "period", "version", "serial", "reading_date"]
     return accepted(_parsed(lines).select(*_checked(), *files, *HOURS)).select(*DATED_COLUMNS)
+
+
+def _day_bit(date: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), F.dayofmonth(date) - 1)
+
+
+def reading_completeness(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Days and hours without a reading, per scope, frontier and flow.
+
+    Only lines with a flow, dated in the month of their folder, count.  Days are
+    kept as bits of a number, so each aggregation combines before its shuffle and
+    repeated lines change nothing.  ``no_file_days`` counts the missing days on
+    which the scope has no reading file either.
+    """
+    date = F.col("reading_date")
+    in_month = F.date_format(date, "yyyy-MM") == F.col("period")
+    days = F.bit_or(_day_bit(date))
+    key = [*SCOPE, "frontier", "flow"]
+    files = (reading_files(catalog).where(in_month).groupBy(*SCOPE).agg(days.alias("file_days")))
+    months = (lines.where(F.col("flow").isNotNull() & in_month)
+              .groupBy(*key, "reading_date").agg(F.bit_or("read_hours").alias("read_hours"))
+              .groupBy(*key).agg(days.alias("days"),
+                                 F.sum(24 - F.bit_count("read_hours")).alias("missing_hours")))
+    first = F.to_date(F.concat("period", F.lit("-01")))
+    dates = F.sequence(first, F.last_day(first))
+
+    def lacks(day: Column, bits: str) -> Column:
+        return F.col(bits).bitwiseAND(_day_bit(day)) == 0
+
+    missing = F.filter(dates, lambda day: lacks(day, "days"))
+    return (months.join(files, SCOPE)
+            .select(*key, F.bit_count("days").cast("bigint").alias("read_days"),
+                    missing.alias("missing_dates"),
+                    F.size(F.filter(missing, lambda day: lacks(day, "file_days")))
+                    .cast("bigint").alias("no_file_days"), "missing_hours"))

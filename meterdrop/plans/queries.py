@@ -17,6 +17,7 @@ from meterdrop.operators import consolidation as cons
 from meterdrop.operators import consumption as con
 from meterdrop.operators import factors as fac
 from meterdrop.operators import history as hist
+from meterdrop.operators import readings as rd
 from meterdrop.operators import requests as req
 from meterdrop.plans import refresh
 from meterdrop.plans.drop import Drop
@@ -114,6 +115,11 @@ def factor_changes(spark: SparkSession, folder: str) -> DataFrame:
     return fac.factor_changes(Drop(spark, folder).snapshots)
 
 
+def factor_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frontier's sequence of loss factors over the month, for auditing its divisor."""
+    return fac.factor_change_log(fac.factor_state_by_snapshot(Drop(spark, folder).snapshots))
+
+
 def factor_divisors(spark: SparkSession, folder: str) -> DataFrame:
     """Each frontier's divisor: the sum of its final factor rows."""
     return Drop(spark, folder).divisors
@@ -124,6 +130,12 @@ def code_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     return fac.code_case_variants(Drop(spark, folder).state)
 
 
+def reading_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing days and hours of each frontier's month, which reports count as zero."""
+    drop = Drop(spark, folder)
+    return rd.reading_completeness(drop.lines, drop.catalog)
+
+
 def eligible_frontiers(spark: SparkSession, folder: str) -> DataFrame:
     """Which frontiers have their readings divided by the loss factor."""
     return con.eligible_frontiers(Drop(spark, folder).lines)
