@@ -119,6 +119,11 @@ def rejected(lines: DataFrame) -> DataFrame:
             .select("path", "source_row", "reason", "bad_column"))
 
 
+def reading_rejects(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The quarantined lines of dated reading files, with the reason."""
+    return rejected(line_totals(reading_rows, catalog))
+
+
 def dated_readings(reading_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accepted reading lines with scope, date, lower-cased frontier and 24 hours."""
     lines = distinct_lines(reading_rows.join(_dated_files(catalog), "path"))
