@@ -1,6 +1,8 @@
 """Licences of a small made-up source tree."""
 
-from meterdrop.llm.license_templates import TEMPLATES
+import textwrap
+
+from meterdrop.llm.license_templates import TEMPLATES, full_texts
 from meterdrop.llm.licenses import find_licenses
 
 GPL = TEMPLATES[5][1]
@@ -34,3 +36,20 @@ def test_each_wording_is_its_own_licence(spark):
     got = {int(r.path): r for r in find_licenses(files).collect()}
     assert [got[i].license for i in range(len(TEMPLATES))] == [name for name, _ in TEMPLATES]
     assert min(r.cosine for r in got.values()) > 0.999
+
+
+def test_full_texts_and_wrapped_headers(spark):
+    texts = dict(full_texts())
+    rows = [(f"{name}/LICENSE", "Copyright 2020 A. Writer\n\n" + text) for name, text in texts.items()]
+    rows += [(f"{name}/code.py", "x = 1") for name in texts]
+    headers = [(name, words) for name, words in TEMPLATES if len(words) > 150]
+    for i, (name, words) in enumerate(headers):
+        wrapped = textwrap.wrap(words, 60)
+        rows += [(f"{name}/{i}.py", "\n".join(f"# {line}" for line in wrapped) + "\nimport os"),
+                 (f"{name}/{i}.c", "/*\n" + "\n".join(f" * {line}" for line in wrapped) + "\n */\nint x;")]
+    rows += [(f"{name}/whole.c", "/*\n" + texts[name] + "\n*/\nint x;")
+             for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib")]
+    files = spark.createDataFrame(rows, "path string, text string")
+    got = {r.path: r for r in find_licenses(files).collect()}
+    assert {p: r.license for p, r in got.items()} == {p: p.split("/")[0] for p, _ in rows}
+    assert [p for p, r in got.items() if (r.origin == "folder") != p.endswith("code.py")] == []
