@@ -235,23 +235,21 @@ def find_spans(texts: list[str], field: Field, least: float = 0.8) -> list[list[
     """kind, start, end and whether a pattern found it, for every span of each text."""
     base = [pattern_spans(t) for t in texts]
     spans = [[(a, k, b, True) for a, k, b in own] for own in base]
-    marked = [i for i, t in enumerate(texts) if base[i]]
-    graph = _graph([texts[i] for i in marked], [base[i] for i in marked])
+    graph = _graph(texts, base)
     if graph.places:
         labels, chance = field.labels(graph)
         for i in np.flatnonzero((labels > 0) & (chance >= least) & (graph.known == 0)):
             doc, start, end = graph.places[i]
             if end > start:
-                spans[marked[doc]].append((start, int(labels[i]) - 1, end, False))
+                spans[doc].append((start, int(labels[i]) - 1, end, False))
     return [[(KINDS[k], a, b, p) for a, k, b, p in sorted(own)] for own in spans]
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """doc_id and spans (code points, end exclusive) of every document, in order.
 
-    Pattern matches are always kept.  The field only reads documents that hold
-    one, since it carries evidence from token to token.  A null text counts as
-    empty; rows repeating a doc_id, or without one, are each reported.
+    Pattern matches are always kept.  The field reads every document, as a token's
+    shape can tell enough without a match nearby.  A null text counts as empty; rows repeating a doc_id, or without one, are each reported.
     """
     field = fit_field(docs)
 

@@ -57,3 +57,14 @@ def test_other_writings_of_a_found_number_are_added(spark):
     assert masked[5] == "Ünal: call [PHONE] or pay [CARD]. Later [PHONE] again, mail [EMAIL] n5 2024 page 5"
     assert masked[901] is None
     assert pd.personal_data(docs.limit(0)).count() == 0
+
+
+def test_documents_without_a_match_are_read_too(spark):
+    # Made-up addresses; the patterns take no host name with an underscore.
+    rows = [(i, f"write to {'abcdefgh'[i % 8]}@mail.example.com on day {i % 28}") for i in range(300)]
+    rows += [(900, "write to ops@mail_host.example on day 7")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in pd.personal_data(docs).collect()}
+    assert [(s.kind, s.start, s.end, s.pattern) for s in got[900]] == [("email", 9, 30, False)]
+    masked = {r.doc_id: r.text for r in pd.mask_personal_data(docs).collect()}
+    assert masked[900] == "write to [EMAIL] on day 7"
