@@ -36,6 +36,9 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _MARKED = re.compile(r"[0-9@]\S*")
+# A group of a longer number, and what may stand between two groups.
+_GROUP = re.compile(r"[0-9][0-9().+/-]*")
+_GAP = re.compile(r"[ \u00a0().-]{1,3}")
 _EDGES = ".,;:!?\"'()[]{}<>|*#$%&="
 
 
@@ -103,25 +106,74 @@ class _Graph:
     alike: np.ndarray
 
 
+def _tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str]]:
+    """start, end, label and digits of each token; the groups of a found number are one."""
+    tokens, at, last = [], 0, None
+    for m in _MARKED.finditer(text):
+        start, end = m.span()
+        while start and not text[start - 1].isspace():
+            start -= 1
+        while start < end and text[start] in _EDGES:
+            start += 1
+        while end > start and text[end - 1] in _EDGES:
+            end -= 1
+        while at < len(spans) and spans[at][2] <= start:
+            at += 1
+        span = next((s for s in spans[at:at + 4] if s[0] < end and s[2] > start), None)
+        number = span is not None and span[1] >= 2
+        if number and span is last:
+            tokens[-1] = (tokens[-1][0], end, *tokens[-1][2:])
+        else:
+            tokens.append((start, end, span[1] + 1 if span else 0, _NOT_DIGIT.sub(
+                "", text[span[0]:span[2]] if number else text[start:end])))
+        last = span
+    return tokens
+
+
+def _join_groups(text: str, tokens: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
+    """The same tokens, with neighbouring digit groups made one where they repeat the
+    last digits of a found number."""
+    found = {t[3][-7:]: t[3] for t in tokens if t[2] > 2 and len(t[3]) >= 7}
+    if not found:
+        return tokens
+    joined, first = [], 0
+    for token in tokens:
+        start, end, label, digits = token
+        group = not label and _GROUP.fullmatch(text, start, end)
+        if not group or first == len(joined) or not _GAP.fullmatch(text, joined[-1][1], start):
+            first = len(joined) + (not group)
+        joined.append(token)
+        if not group:
+            continue
+        # A number has at most 19 digits, so no more groups than that can belong to it.
+        run = joined[max(first, len(joined) - 19):]
+        tail = "".join(t[3] for t in run)
+        known = found.get(tail[-7:])
+        if not known or len(run) == 1:
+            continue
+        same = next((i for i, (a, b) in enumerate(zip(reversed(tail), reversed(known))) if a != b),
+                    min(len(tail), len(known)))
+        count = held = 0
+        while held < same:
+            more = run[-1 - count][3]
+            # A group that agrees in part belongs to it for want of digits, or if the rest are
+            # zeros, as dialled before national numbers.
+            if held + len(more) > same and held >= 7 and more[:held + len(more) - same].strip("0"):
+                break
+            held += len(more)
+            count += 1
+        joined[-count:] = [(run[-count][0], end, 0, tail[-held:])]
+        first = len(joined)
+    return joined
+
+
 def _graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> _Graph:
     places, shapes, known, near, alike = [], [], [], [], []
     for doc, text in enumerate(texts):
         last_seen: dict[str, int] = {}
-        at, own = 0, spans[doc]
-        for m in _MARKED.finditer(text):
-            start, end = m.span()
-            while start and not text[start - 1].isspace():
-                start -= 1
-            while start < end and text[start] in _EDGES:
-                start += 1
-            while end > start and text[end - 1] in _EDGES:
-                end -= 1
+        for start, end, label, digits in _join_groups(text, _tokens(text, spans[doc])):
             token = text[start:end]
-            digits = _NOT_DIGIT.sub("", token)
             node = len(places)
-            while at < len(own) and own[at][2] <= start:
-                at += 1
-            label = next((k + 1 for a, k, b in own[at:at + 4] if a < end and b > start), 0)
             if places and places[-1][0] == doc and start - places[-1][2] <= 4:
                 near.append((node - 1, node))
             # Short numbers recur by chance; addresses and long numbers do not.

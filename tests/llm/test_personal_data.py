@@ -68,3 +68,21 @@ def test_documents_without_a_match_are_read_too(spark):
     assert [(s.kind, s.start, s.end, s.pattern) for s in got[900]] == [("email", 9, 30, False)]
     masked = {r.doc_id: r.text for r in pd.mask_personal_data(docs).collect()}
     assert masked[900] == "write to [EMAIL] on day 7"
+
+
+def test_numbers_in_short_groups_are_linked(spark):
+    # Made-up numbers, each found once and repeated in another writing.
+    pairs = [("+33 6 12 34 56 78", "06 12 34 56 78"), ("+1 974 555 3436", "974-555-3436"),
+             ("+1 974 555 3436", "(974) 555 3436"), ("+49 1512 3456 789", "01512 3456 789"),
+             ("+1 974-555-3436", "974 555 3436")]
+    rows = [(i, f"call {pairs[i % 5][0]} in {i % 28} days, or later {pairs[i % 5][1]} of 2024 12 pages")
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for r in pd.personal_data(docs).collect():
+        text, (found, again) = rows[r.doc_id][1], pairs[r.doc_id % 5]
+        assert [(text[s.start:s.end], s.kind, s.pattern) for s in r.spans] == [
+            (found, "phone", True), (again.lstrip("("), "phone", False)]
+    tokens = [(0, 2, 0, "51"), *((3 + 3 * i, 5 + 3 * i, 0, d) for i, d in enumerate(("12", "34", "56", "78")))]
+    text = "51 12 34 56 78 +9112345678"
+    assert pd._join_groups(text, [*tokens, (15, 26, 4, "9112345678")]) == [
+        tokens[0], (3, 14, 0, "12345678"), (15, 26, 4, "9112345678")]
