@@ -94,6 +94,23 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 6) -> Dat
         distance.alias("distance"))
 
 
+def near_documents(prints: DataFrame, every: int = 100, radius: int = 6) -> DataFrame:
+    """high, low and near_documents: how many rows lie within `radius` bits of a fingerprint.
+
+    Asked for the fingerprints of documents whose doc_id is divisible by `every`.
+    Equal fingerprints are searched once and counted with their number of rows, the
+    asking one included.
+    """
+    distinct = stage(prints.groupBy("high", "low").agg(
+        F.count("*").alias("copies"),
+        F.min(F.when(F.col("doc_id") % every == 0, F.col("doc_id"))).alias("asking")), "distinct-prints")
+    asking = distinct.where("asking is not null").select(F.col("asking").alias("doc_id"), "high", "low")
+    # The search hands doc_id through, so the number of copies can stand in its place.
+    found = within_radius(asking, distinct.select(F.col("copies").alias("doc_id"), "high", "low"), radius)
+    counts = found.groupBy(F.col("query_id").alias("doc_id")).agg(F.sum("doc_id").alias("near_documents"))
+    return asking.join(counts, "doc_id").select("high", "low", "near_documents")
+
+
 def next_documents(docs: DataFrame) -> DataFrame:
     """doc_id and next_id: the next smaller doc_id; after the smallest comes the largest.
 
@@ -132,6 +149,8 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     Gives doc_id, n_chars, edited_sha256, fingerprint and edited_fingerprint (32 hex
     digits), near_edited and near_next: the share of bits equal to the edited text's
     and to the next document's fingerprint.  Equal texts have equal fingerprints.
+    near_documents, for a doc_id divisible by 100, is the number of other rows within
+    six bits of its fingerprint, and null for others.
     Rows repeating a doc_id are each reported; near_next is null without doc_id.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -150,13 +169,14 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     following = pairs.groupBy(F.col("doc_id").alias("next_id")).agg(
         F.max(F.struct("n_chars", "high", "low")).alias("next"))
     near = pairs.join(order.select("doc_id", "next_id"), "doc_id", "left").join(
-        following, "next_id", "left")
+        following, "next_id", "left").join(near_documents(pairs), ["high", "low"], "left")
     own = F.col("high"), F.col("low")
     edited = F.col("edited_high"), F.col("edited_low")
     return near.select(
         "doc_id", "n_chars", "edited_sha256", hex_text(*own).alias("fingerprint"),
         hex_text(*edited).alias("edited_fingerprint"), likeness(*own, *edited).alias("near_edited"),
-        likeness(*own, F.col("next.high"), F.col("next.low")).alias("near_next"))
+        likeness(*own, F.col("next.high"), F.col("next.low")).alias("near_next"),
+        F.when(F.col("doc_id") % 100 == 0, F.col("near_documents") - 1).alias("near_documents"))
 
 
 def document_edit_likeness(spark: SparkSession, folder: str) -> DataFrame:

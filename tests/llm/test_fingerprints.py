@@ -62,3 +62,17 @@ def test_search_finds_all_within_radius(spark):
     want = {(i, j, bin(a ^ b).count("1")) for i, a in enumerate(prints) if i % 5 == 0
             for j, b in enumerate(prints)}
     assert got == {w for w in want if w[2] <= 6}
+
+
+def test_near_documents_are_counted_with_their_copies(spark):
+    rnd = random.Random(4)
+    words = ["".join(rnd.choices("abcdefgh", k=8)) for _ in range(600)]
+    rows = [(i, " ".join(words if i % 3 else [*words[:-1], f"other{i % 7}"])) for i in range(90, 150)]
+    rows += [(200, "a text like no other one"), (300, None), (301, ""), (None, " ".join(words))]
+    got = fp.edit_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    prints = [int(r.fingerprint, 16) for r in got]
+    for r in got:
+        near = sum(bin(p ^ int(r.fingerprint, 16)).count("1") <= 6 for p in prints) - 1
+        assert r.near_documents == (near if r.doc_id is not None and r.doc_id % 100 == 0 else None)
+    counts = {r.doc_id: r.near_documents for r in got}
+    assert counts[100] >= 40 and counts[200] == 0 and counts[300] == 1
