@@ -47,7 +47,8 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     validation that follows) in parallel tasks instead of in the scan task.
     """
     key = ["path", "source_row"]
-    return rows.repartition(*key).dropDuplicates(key)
+    rest = F.any_value(F.struct(*[c for c in rows.columns if c not in key])).alias("line")
+    return rows.repartition(*key).groupBy(*key).agg(rest).select(*key, "line.*")
 
 
 def _dated_files(catalog: DataFrame) -> DataFrame:
