@@ -39,3 +39,23 @@ def test_no_usable_vectors(spark):
     data = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert vector_index.near_vectors(data).count() == 2
     assert vector_index.near_vectors(data.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sample", [20_000, 240])
+def test_few_probes_find_nearly_all_links(spark, monkeypatch, sample):
+    """Also with a sample too small for as many centres as lists are wanted."""
+    monkeypatch.setattr(vector_index, "SAMPLE", sample)
+    monkeypatch.setattr(vector_index, "LIST_ROWS", 20)
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(1500, 32))
+    points = np.concatenate([base, base + rng.normal(size=base.shape) * .25,
+                             base[:1] + rng.normal(size=(400, 32)) * .2]).astype(np.float32)
+    data = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in vector_index.near_vectors(data).where("vec_id % 100 = 0").collect()}
+    unit = points.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    asked = np.arange(0, len(points), 100)
+    want = (unit[asked] @ unit.T >= 0.9).sum(1) - 1
+    found = np.array([got[i] for i in asked])
+    assert (found <= want).all() and found.sum() >= 0.95 * want.sum()
+    assert (found[:30] > 0).sum() >= 0.95 * (want[:30] > 0).sum()
