@@ -127,18 +127,21 @@ def next_documents(docs: DataFrame) -> DataFrame:
 
 
 def edited_texts(docs: DataFrame, order: DataFrame) -> DataFrame:
-    """doc_id, row, text and edited: the text whose last third is replaced by as many
-    first characters (or all) of the next document.  A null text counts as empty, and a
-    row without doc_id has no next document."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("reader_id"),
+    """key (a struct of doc_id), row, text and edited: the text whose last third is
+    replaced by as many first characters (or all) of the next document.  A null text
+    counts as empty, and a row without doc_id has no next document."""
+    # A struct is never null, so neither join filters its texts, and one shuffle serves both.
+    key = F.struct("doc_id").alias("key")
+    texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
+    wanted = order.select(F.struct(F.col("next_id").alias("doc_id")).alias("key"),
+                          F.col("doc_id").alias("reader_id"),
                           F.floor(F.col("n_chars") / 3).cast("int").alias("wanted"))
-    heads = texts.join(wanted, "doc_id").select(
+    heads = texts.join(wanted, "key").select(
         F.col("reader_id").alias("doc_id"), F.substring("text", F.lit(1), F.col("wanted")).alias("head"))
-    heads = heads.groupBy("doc_id").agg(F.max("head").alias("head"))
+    heads = heads.groupBy(key).agg(F.max("head").alias("head"))
     third = F.floor(F.char_length("text") / 3).cast("int")
-    return texts.join(heads, "doc_id", "left").select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), "text",
+    return texts.join(heads, "key", "left").select(
+        "key", F.monotonically_increasing_id().alias("row"), "text",
         F.concat(F.substring("text", F.lit(1), F.char_length("text") - third),
                  F.substring(F.coalesce("head", F.lit("")), F.lit(1), third)).alias("edited"))
 
@@ -156,16 +159,16 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     order = stage(next_documents(docs), "next")
     both = edited_texts(docs, order).select(
-        "doc_id", "row", F.char_length("text").cast("long").alias("n_chars"),
+        "key", "row", F.char_length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"), F.explode(F.array(
             F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")),
             F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("version"))
-    keys = ("doc_id", "row", "n_chars", "edited_sha256", "is_edited")
+    keys = ("key", "row", "n_chars", "edited_sha256", "is_edited")
     prints = simhash(both.select(*keys[:4], "version.*"), *keys)
     pairs = prints.groupBy(*keys[:4]).agg(*(
         F.max(F.when(F.col("is_edited") == edited, F.col(part))).alias(f"{name}{part}")
         for edited, name in ((False, ""), (True, "edited_")) for part in ("high", "low")))
-    pairs = stage(pairs, "fingerprints")
+    pairs = stage(pairs.select("key.*", *pairs.columns[1:]), "fingerprints")
     following = pairs.groupBy(F.col("doc_id").alias("next_id")).agg(
         F.max(F.struct("n_chars", "high", "low")).alias("next"))
     near = pairs.join(order.select("doc_id", "next_id"), "doc_id", "left").join(
