@@ -11,7 +11,7 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from itertools import chain, compress, repeat
+from itertools import accumulate, chain, compress, count, repeat
 from operator import is_
 
 import numpy as np
@@ -35,11 +35,12 @@ _LOADED: dict[str, "WordCachedTokenizer"] = {}
 class WordCachedTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    max_words bounds the cache, which keeps its first words once it is full;
-    results do not depend on it.  Words over max_word_chars are never kept.
+    max_words bounds the cache.  Once half of it is full it is put aside, and words
+    still in use move to a new half, so rare words make room.  Results do not depend on
+    it.  Words over max_word_chars are never kept.
     """
 
-    def __init__(self, definition: str, max_words: int = 900_000, max_word_chars: int = 60):
+    def __init__(self, definition: str, max_words: int = 1_200_000, max_word_chars: int = 60):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
@@ -47,6 +48,7 @@ class WordCachedTokenizer:
         self._word_tokenizer = Tokenizer.from_str(definition)
         self._word_tokenizer.pre_tokenizer = pre_tokenizers.Split(_NEW_LINE, "removed")
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._marks = dict(zip(["", ".", ","], self._encode(["", ".", ","])))
         self._max_words = max_words
         self._max_word_chars = max_word_chars
@@ -100,16 +102,23 @@ class WordCachedTokenizer:
         """The ids of each text, as the library gives them without special tokens added."""
         cut = [_WORD_GAP.split(t) if _BLANK_RUN.search(t) else t.split(" ") for t in texts]
         firsts = self._encode([words.pop(0) for words in cut])
-        found = self._words
         flat = list(chain.from_iterable(cut))
-        learnt = self._learn(list(set(compress(flat, map(is_, map(found.get, flat), repeat(None))))))
-        found.update(learnt)
-        out = [first + b"".join(map(found.__getitem__, words)) for first, words in zip(firsts, cut)]
-        full = len(found) > self._max_words
-        for word in learnt:
-            if full or len(word) > self._max_word_chars:
-                del found[word]
-        return out
+        ids = list(map(self._words.get, flat))
+        unknown = list(compress(count(), map(is_, ids, repeat(None))))
+        missing = list(map(flat.__getitem__, unknown))
+        found = {w: self._older[w] for w in set(missing) if w in self._older}
+        found |= self._learn([w for w in set(missing) if w not in found])
+        for at, word in zip(unknown, missing):
+            ids[at] = found[word]
+        self._words.update(found)
+        for word in found:
+            if len(word) > self._max_word_chars:
+                del self._words[word]
+        if len(self._words) > self._max_words // 2:
+            self._older, self._words = self._words, {}
+        ends = list(accumulate(map(len, cut)))
+        return [first + b"".join(ids[end - len(words):end])
+                for first, words, end in zip(firsts, cut, ends)]
 
 
 def tokenizer(definition: str) -> WordCachedTokenizer:
