@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterdrop import SCOPE
 from meterdrop.operators.catalog import FACTORS_FAMILY, READINGS_FAMILY
 from meterdrop.operators.readings import reading_files
 
@@ -38,3 +39,9 @@ def rejected_inputs(rejected_names: DataFrame, catalog: DataFrame, reading_rejec
             .unionByName(_shape(scopes, "scope",
                                 reason=F.when(F.col("tfroc_files") == 0, F.lit("no_factor_files"))
                                 .otherwise(F.lit("no_reading_files")))))
+
+
+def refused_files(account: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Files of (path, status) as quarantine rows, the status being the reason."""
+    files = account.select("path", F.col("status").alias("reason"))
+    return _shape(files.join(catalog.select("path", *SCOPE), "path"), "file")

@@ -16,7 +16,7 @@ from meterdrop import FOLDER
 from meterdrop.operators.catalog import READINGS_FAMILY, valid_requests
 
 
-def _answer(requests: DataFrame, result: DataFrame, keys: list[str]) -> DataFrame:
+def answer(requests: DataFrame, result: DataFrame, keys: list[str]) -> DataFrame:
     """Join requests to result rows on ``keys``, matching the version when given.
 
     Requests naming a version join on it as an extra equality key; those
@@ -34,7 +34,7 @@ def _answer(requests: DataFrame, result: DataFrame, keys: list[str]) -> DataFram
 def requested_reports(requests: DataFrame, catalog: DataFrame, monthly: DataFrame) -> DataFrame:
     """Monthly report rows of each valid consumption request, tagged with its id."""
     asked = valid_requests(requests, catalog).where(F.col("family") == READINGS_FAMILY)
-    rows = _answer(asked, monthly, FOLDER)
+    rows = answer(asked, monthly, FOLDER)
     return rows.select("request_id", "retailer", "period", "version", "frontier", "flow",
                        "consumption_or", "consumption_stn")
 
@@ -42,7 +42,7 @@ def requested_reports(requests: DataFrame, catalog: DataFrame, monthly: DataFram
 def requested_summaries(requests: DataFrame, catalog: DataFrame, summary: DataFrame) -> DataFrame:
     """Folder summary rows of each valid request without a family."""
     asked = valid_requests(requests, catalog).where(F.col("family").isNull())
-    rows = _answer(asked, summary, FOLDER)
+    rows = answer(asked, summary, FOLDER)
     return rows.select("request_id", "retailer", "period", "family", "version", "serial_range")
 
 
@@ -51,6 +51,6 @@ def requested_consolidations(requests: DataFrame, catalog: DataFrame,
     """Consolidated cells of each valid request for a family other than aenc."""
     asked = (valid_requests(requests, catalog)
              .where(F.col("family").isNotNull() & (F.col("family") != READINGS_FAMILY)))
-    rows = _answer(asked, cells, FOLDER + ["family"])
+    rows = answer(asked, cells, FOLDER + ["family"])
     return rows.select("request_id", "retailer", "period", "family", "version", "path",
                        "row_index", "column_pos", "column_name", "value")

@@ -47,6 +47,10 @@ class Drop:
             raise ValueError(f"no input for {name}")
         return self._tables.table(name)
 
+    def provide(self, name: str, rows: DataFrame) -> None:
+        """Set an input that was read with the help of this drop's catalog."""
+        self._inputs[name] = rows
+
     # catalog
     @cached_property
     def catalog(self) -> DataFrame:
@@ -60,7 +64,7 @@ class Drop:
         """
         return self.staged(cat.file_catalog(self.input("meter_files")), "catalog")
 
-    def staged(self, df: DataFrame, name: str) -> DataFrame:
+    def staged(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` to a new work folder and return it read back.
 
         Intermediate tables that several branches of a report read (the
@@ -70,7 +74,7 @@ class Drop:
         """
         path = work_dir(self.spark, name)
         self._work_paths.append(path)
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by or ()).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def release(self) -> None:

@@ -21,7 +21,9 @@ from meterdrop.operators import readings as rd
 from meterdrop.operators import requests as req
 from meterdrop.plans import refresh
 from meterdrop.plans.drop import Drop
+from meterdrop.plans.family_tables import write_family_tables
 from meterdrop.plans.jobs import quarantine
+from meterdrop.plans.request_run import answer_requests
 from meterdrop.session import work_dir
 from meterdrop.sinks import workbooks as wb
 
@@ -298,3 +300,17 @@ def consolidated_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     drop = Drop(spark, folder)
     cells = drop.consolidated
     return wb.table_workbooks(cells, cons.column_types(cells))
+
+
+def write_consolidated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every family's consolidated tables, and give the account of each table."""
+    with Drop(spark, folder) as drop:
+        paths = write_family_tables(drop, work_dir(spark, "family-tables"))
+    return spark.read.parquet(paths.table_account)
+
+
+def request_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer all requests, and give the ledger of their outcomes."""
+    with Drop(spark, folder) as drop:
+        paths = answer_requests(drop, work_dir(spark, "request-run"))
+    return spark.read.parquet(paths.request_ledger)
