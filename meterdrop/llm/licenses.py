@@ -79,26 +79,28 @@ def find_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
     is read whole, other files by lines, comments and paragraphs.  Of several
     passages the closest counts, after those that are a licence's full text.  A
     null text counts as empty; a null path inherits nothing; rows repeating a path
-    are each reported, and equal licence files of one folder count once.
+    are each reported with their own licence, and equal licence files of one folder
+    count once.
     """
-    files = files.select("path", "text")
+    # Path and text tell rows apart; a struct is never null, so all rows can be joined on it.
+    files = files.select("path", "text", F.struct("path", F.md5("text").alias("text")).alias("file"))
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     is_license = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
     text = F.replace("text", F.lit("\r\n"), F.lit("\n"))
     pieces = F.array_distinct(F.concat(F.split(text, "\n"), *(
         F.regexp_extract_all(text, F.lit(block), F.lit(0)) for block in BLOCKS)))
-    spoken = files.where(F.col("text").rlike(SPEAKS)).select("path", F.explode(F.when(
+    spoken = files.where(F.col("text").rlike(SPEAKS)).select("file", F.explode(F.when(
         is_license, F.array("text")).otherwise(
             F.filter(pieces, lambda piece: piece.rlike(SPEAKS)))).alias("passage"))
-    spoken = stage(spoken.withColumn("key", F.md5("passage")).dropDuplicates(["path", "key"]), "passages")
+    spoken = stage(spoken.withColumn("key", F.md5("passage")).dropDuplicates(["file", "key"]), "passages")
     matched = stage(match_passages(spoken.groupBy("key").agg(
         F.any_value("passage").alias("passage"), F.count("*").alias("files")), least), "license-matches")
-    own = spoken.select("path", "key").join(matched, "key").groupBy("path").agg(
+    own = spoken.select("file", "key").join(matched, "key").groupBy("file").agg(
         F.min(F.struct((~F.col("verbatim")).alias("declared"), (-F.col("cosine")).alias("far"),
                        "license")).alias("own"))
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    granted = own.where(is_license).select(folder.alias("license_folder"), "own").groupBy(
+    granted = own.select("own", "file.path").where(is_license).select(folder.alias("license_folder"), "own").groupBy(
         "license_folder").agg(F.min("own").alias("granted"))
     folders = files.where("path is not null").select(folder.alias("folder")).distinct()
     steps = F.split("folder", "/")
@@ -108,7 +110,7 @@ def find_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
         granted, "license_folder").groupBy("folder").agg(
         F.max_by(F.struct("license_folder", "granted"), F.length("license_folder")).alias("from"))
 
-    known = files.select("path", folder.alias("folder")).join(own, "path", "left").join(
+    known = files.select("path", "file", folder.alias("folder")).join(own, "file", "left").join(
         nearest, "folder", "left")
     has_own = F.col("own").isNotNull()
     return known.select(

@@ -201,7 +201,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
                                   names=["doc_id", "quality", "x"])
 
     # At most TRAIN_ROWS ids and labels are sent to the executors.
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select(
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select(
         "labelled", F.col("quality").cast("long"), F.col("text").cast("binary")).mapInArrow(
         features, "doc_id long, quality long, x binary").toPandas().sort_values(["doc_id", "x"])
     x = np.frombuffer(b"".join(rows["x"]), float).reshape(-1, WIDTH)

@@ -53,3 +53,10 @@ def test_full_texts_and_wrapped_headers(spark):
     got = {r.path: r for r in find_licenses(files).collect()}
     assert {p: r.license for p, r in got.items()} == {p: p.split("/")[0] for p, _ in rows}
     assert [p for p, r in got.items() if (r.origin == "folder") != p.endswith("code.py")] == []
+
+
+def test_rows_without_path_or_sharing_one_keep_their_own_licence(spark):
+    rows = [(None, TEMPLATES[1][1]), ("x/a", TEMPLATES[1][1]), ("x/a", "no terms"), ("x/a", None)]
+    found = find_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert sorted((r.path or "", r.license or "") for r in found) == [
+        ("", "MIT"), ("x/a", ""), ("x/a", ""), ("x/a", "MIT")]

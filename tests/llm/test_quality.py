@@ -17,7 +17,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
         labels.append((i, int(good), 0))
     rows += [(9000, None, "c"), (9001, "", "c"), (None, "x", "c")]
     labels += [(None, 1, 0), (3, None, 0), (4, labels[4][1], 0)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality string")
     marks = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     got = {r.doc_id: r for r in quality.quality_scores(docs, marks).collect()}
     assert len(got) == len(rows)

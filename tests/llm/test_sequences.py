@@ -129,3 +129,28 @@ def test_mix_meets_targets(spark):
     assert sorted(map(key, got)) == sorted(map(key, again))
     assert mixing.mix_documents(docs.limit(0)).count() == 0
     assert mixing.repeat_documents(docs).columns == docs.columns
+
+
+@pytest.mark.parametrize("wanted", [1.0, 1.3])
+def test_mix_keeps_the_wanted_mean_size(spark, wanted):
+    """Sources cut to a part of their size lose long and short documents alike."""
+    rnd = random.Random(7)
+    rows = [(i, "w " * rnd.choice([1, 5, 60, 400]), rnd.choice("aab")) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix_documents(docs, weights=(1, 1), share=0.6, mean_size=wanted).collect()
+    for source in {r.source_size for r in got}:
+        own = [r for r in got if r.source_size == source]
+        words, taken = sum(r.size * r.copies for r in own), sum(r.copies for r in own)
+        assert words == pytest.approx(own[0].target, rel=0.01)
+        assert words / taken == pytest.approx(wanted * source / len(own), rel=0.05)
+        if wanted == 1:
+            rates = [np.mean([r.copies for r in own if r.size == size]) for size in (1, 5, 60, 400)]
+            assert max(rates) < 1.15 * min(rates)
+
+
+def test_repeating_keeps_columns_with_clashing_names(spark):
+    rows = [(i, "a b c", "s", i, i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, taken_id long, copies_taken long")
+    found = mixing.repeat_documents(docs)
+    assert found.columns == docs.columns
+    assert 25 <= found.count() <= 35 and found.where("taken_id != doc_id").count() == 0
