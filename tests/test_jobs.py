@@ -48,12 +48,26 @@ def test_run_reports_writes_partitioned_tables(spark, drop_dir, scratch):
     assert _same(monthly, drop.monthly)
     assert _same(daily, drop.daily)
     parts = glob.glob(os.path.join(paths.monthly_consumption, "retailer=*", "period=*", "version=*"))
-    scopes = drop.monthly.select("retailer", "period", "version").distinct().count()
+    scopes = drop.catalog.select("retailer", "period", "version").distinct().count()
     assert len(parts) == scopes
     assert spark.read.parquet(paths.rejected_inputs).count() == q.rejected_inputs(
         spark, drop_dir).count()
 
 
+def test_a_scope_that_loses_its_rows_loses_its_report(spark, drop_dir, scratch):
+    with Drop(spark, drop_dir) as drop:
+        paths = run_reports(drop, scratch)
+        first = drop.monthly.first()
+        lost = F.col("path").startswith(f"/UsuariosK/{first.retailer}/SIC/COMERCIA/{first.period}/")
+        left = drop.input("reading_rows").where(~lost)
+    assert read_partitioned(spark, paths.monthly_consumption, MONTHLY_SCHEMA).where(
+        (F.col("retailer") == first.retailer) & (F.col("period") == first.period)).count() > 0
+    with Drop(spark, drop_dir, reading_rows=left) as drop:
+        run_reports(drop, scratch)
+    assert read_partitioned(spark, paths.monthly_consumption, MONTHLY_SCHEMA).where(
+        (F.col("retailer") == first.retailer) & (F.col("period") == first.period)).count() == 0
+
+
 def _files(table):
     return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(table, "*", "*", "*", "*.parquet"))}
 

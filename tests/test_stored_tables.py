@@ -13,6 +13,7 @@ from meterdrop.functions.values import parse_number
 from meterdrop.plans import jobs
 from meterdrop.plans import queries as q
 from meterdrop.plans.drop import Drop
+from meterdrop.plans.request_run import answer_requests
 from meterdrop.sinks.tables import read_partitioned, write_partitioned
 from meterdrop.streaming.store import Store
 
@@ -60,14 +61,16 @@ def test_store_keeps_empty_keys_and_reports_errors(spark, scratch):
 def test_jobs_write_tables_requests_and_workbooks(spark, drop_dir, scratch):
     with Drop(spark, drop_dir) as drop:
         tables = jobs.run_consolidation(drop, scratch)
-        jobs.run_requests(drop, scratch)
         jobs.deliver_workbooks(drop, f"file://{scratch}")
         assert spark.read.parquet(tables.consolidated).count() == drop.consolidated.count()
-        valid = spark.read.parquet(tables.checked_requests)
         want = q.requested_reports(spark, drop_dir)
-        answered = spark.read.schema(want.schema).parquet(tables.requested_reports)
-        assert valid.count() == drop.input("report_requests").count()
+        answers = answer_requests(drop, scratch)
+        answered = read_partitioned(spark, answers.requested_reports, want.schema, ["request_id"])
+        key = ["request_id", "version", "frontier", "flow"]
+        assert answered.select(key).exceptAll(want.select(key)).count() == 0
         assert answered.count() == want.count()
+        ledger = spark.read.parquet(answers.request_ledger)
+        assert ledger.count() == drop.input("report_requests").count()
         files = spark.read.parquet(tables.workbook_files).collect()
         assert files and all(os.path.getsize(f.path.removeprefix("file://")) == f.bytes for f in files)
         assert spark.read.parquet(tables.oversized_exports).count() == 0
