@@ -240,12 +240,12 @@ def fit_field(docs: DataFrame) -> Field:
 
     The patterns' silence about a token that resembles a match says nothing, so
     such tokens and links are left out.  At most about FIT_DOCUMENTS documents are
-    used, taken by a hash of their text; Spark counts shapes and label pairs, and
+    used, taken by a hash of id and whole text; Spark counts shapes and label pairs, and
     only the counts come back.
     """
     every = max(1, docs.count() // FIT_DOCUMENTS)
-    picked = docs.where("text is not null").where(F.pmod(F.xxhash64(
-        F.substring("text", 1, 200)), F.lit(every)) == 0)
+    picked = docs.where("text is not null").where(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
