@@ -15,7 +15,7 @@ the tasks that hold it; only headers (one small row per column) are grouped.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -105,21 +105,22 @@ def consolidate(texts: DataFrame, schema: DataFrame) -> DataFrame:
     return cells.select(*TABLE, "path", "list_pos", *CELL_COLUMNS)
 
 
-def column_types(cells: DataFrame) -> DataFrame:
-    """A type per consolidated column: bigint, else double, else string.
+def inferred_type(value: Column) -> Column:
+    """The type of a column from all its values: bigint, else double, else string.
 
     A column with no values is double, as an all-missing column reads.
     """
-    value = F.col("value")
     present = value.isNotNull()
     not_int = present & ~(value.rlike(PLAIN_INTEGER) & value.try_cast("bigint").isNotNull())
     not_dec = present & ~value.rlike(PLAIN_DECIMAL)
-    agg = (cells.groupBy(*TABLE, "column_name")
-           .agg(F.count(value).alias("non_null"),
-                F.count_if(not_int).alias("not_int"),
-                F.count_if(not_dec).alias("not_dec")))
-    data_type = (F.when(F.col("non_null") == 0, F.lit("double"))
-                 .when(F.col("not_int") == 0, F.lit("bigint"))
-                 .when(F.col("not_dec") == 0, F.lit("double"))
-                 .otherwise(F.lit("string")))
-    return agg.select(*TABLE, "column_name", data_type.alias("data_type"), "non_null")
+    return (F.when(F.count(value) == 0, F.lit("double"))
+            .when(F.count_if(not_int) == 0, F.lit("bigint"))
+            .when(F.count_if(not_dec) == 0, F.lit("double"))
+            .otherwise(F.lit("string")))
+
+
+def column_types(cells: DataFrame) -> DataFrame:
+    """The inferred type of each consolidated column, with its number of values."""
+    value = F.col("value")
+    return cells.groupBy(*TABLE, "column_name").agg(
+        inferred_type(value).alias("data_type"), F.count(value).alias("non_null"))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterdrop import SCOPE
 from meterdrop.operators import catalog as cat
 from meterdrop.operators import consolidation as cons
 from meterdrop.operators import consumption as con
@@ -24,6 +25,7 @@ from meterdrop.plans.drop import Drop
 from meterdrop.plans.family_tables import write_family_tables
 from meterdrop.plans.jobs import quarantine
 from meterdrop.plans.request_run import answer_requests
+from meterdrop.plans.workbook_delivery import deliver_workbooks
 from meterdrop.session import work_dir
 from meterdrop.sinks import workbooks as wb
 
@@ -288,18 +290,33 @@ def requested_consolidations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly and daily report workbooks of every ready scope."""
+    """Monthly and daily report workbooks of every ready scope.
+
+    A report that does not fit one sheet has null content.
+    """
     drop = Drop(spark, folder)
     drop.keep_line_totals()
     indexed = con.daily_report_index(drop.daily, keep=("consumption_or",))
-    return wb.report_workbooks(drop.readiness, drop.monthly, indexed)
+    return wb.workbook_contents(wb.report_lines(drop.readiness, drop.monthly, indexed),
+                                [*SCOPE, "report", "file_name"], one_sheet=True)
 
 
 def consolidated_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
-    """One workbook per consolidated table of a YYYY-MM folder."""
+    """One workbook per consolidated table of a YYYY-MM folder.
+
+    A table that does not fit one sheet continues on the next.
+    """
     drop = Drop(spark, folder)
     cells = drop.consolidated
-    return wb.table_workbooks(cells, cons.column_types(cells))
+    return wb.workbook_contents(wb.cell_table_lines(cells, cons.column_types(cells)),
+                                [*cons.TABLE, "file_name"])
+
+
+def workbook_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver all reports and consolidated tables as workbook files, and list the files."""
+    with Drop(spark, folder) as drop:
+        paths = deliver_workbooks(drop, work_dir(spark, "workbook-delivery"))
+    return spark.read.parquet(paths.delivered_workbooks)
 
 
 def write_consolidated_tables(spark: SparkSession, folder: str) -> DataFrame:

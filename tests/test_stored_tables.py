@@ -58,10 +58,9 @@ def test_store_keeps_empty_keys_and_reports_errors(spark, scratch):
         Store(spark, "nowhere://x/y", rows.schema, ["family"]).exists()
 
 
-def test_jobs_write_tables_requests_and_workbooks(spark, drop_dir, scratch):
+def test_jobs_write_tables_and_requests(spark, drop_dir, scratch):
     with Drop(spark, drop_dir) as drop:
         tables = jobs.run_consolidation(drop, scratch)
-        jobs.deliver_workbooks(drop, f"file://{scratch}")
         assert spark.read.parquet(tables.consolidated).count() == drop.consolidated.count()
         want = q.requested_reports(spark, drop_dir)
         answers = answer_requests(drop, scratch)
@@ -71,6 +70,3 @@ def test_jobs_write_tables_requests_and_workbooks(spark, drop_dir, scratch):
         assert answered.count() == want.count()
         ledger = spark.read.parquet(answers.request_ledger)
         assert ledger.count() == drop.input("report_requests").count()
-        files = spark.read.parquet(tables.workbook_files).collect()
-        assert files and all(os.path.getsize(f.path.removeprefix("file://")) == f.bytes for f in files)
-        assert spark.read.parquet(tables.oversized_exports).count() == 0
