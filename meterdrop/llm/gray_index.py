@@ -1,12 +1,14 @@
 """Near-duplicate documents by SimHash, found through a Gray-order index.
 
-Each text becomes a 64-bit fingerprint.  Two fingerprints within `radius` bits
-agree on all but `radius` of `blocks` bit blocks, so every choice of agreeing
-blocks deals the distinct fingerprints into small buckets, and near pairs meet
-in one of them.  A bucket is ordered by Gray rank, where neighbours share most
-bits.  Large buckets are cut into runs of that order; an upper node holds the
-bits all members of a run share, and two runs are compared only when their nodes
-differ in at most `radius` shared bits.
+Each text becomes a 64-bit fingerprint, and the distinct fingerprints an index of nodes.
+A node stands for neighbours in Gray order and holds the bits they all share.  Two
+subtrees are compared only while the shared bits of their nodes differ in at most
+`radius` places; each level adds bits to this sum and drops whole groups.
+
+The top of the index is dealt over tasks: two fingerprints within `radius` bits agree on
+all but `radius` of `blocks` bit blocks, so for every choice of agreeing blocks, each
+pattern of their bits is a top node of its own.  The next level of very large ones is
+made by Spark, as runs of the Gray order; all lower levels are made where members meet.
 """
 
 from __future__ import annotations
@@ -25,7 +27,10 @@ from meterdrop.llm.common import connected_components, slices, stage
 from meterdrop.sources.tables import read_table
 
 SEED = 42
+# Members of a run of the Gray order, children of a node, and pairs of nodes opened at once.
 RUN = 1024
+FANOUT = 8
+PAIRS = 1 << 13
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
@@ -74,31 +79,64 @@ def _bucket_masks(radius: int, blocks: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def _levels(group: np.ndarray, bits: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Nodes of every level from the members up: first child, ones and any of their bits.
+
+    A node has up to FANOUT neighbours of one group below it; at the top, each group
+    is a single node.
+    """
+    levels = [(np.arange(len(bits)), bits, bits)]
+    while True:
+        first = np.searchsorted(group, group)
+        starts = np.flatnonzero((np.arange(len(group)) - first) % FANOUT == 0)
+        if len(starts) == len(group):
+            return levels
+        _, ones, any_ = levels[-1]
+        levels.append((starts, np.bitwise_and.reduceat(ones, starts),
+                       np.bitwise_or.reduceat(any_, starts)))
+        group = group[starts]
+
+
+def _near_pairs(levels: list[tuple[np.ndarray, ...]], radius: int
+                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of members of one group within `radius` bits, found from the top down."""
+    step = np.arange(FANOUT)
+    top = np.arange(len(levels[-1][0]))
+    open_pairs = [(len(levels) - 1, top, top)]
+    while open_pairs:
+        level, a, b = open_pairs.pop()
+        if level == 0:
+            yield a, b
+            continue
+        if len(a) > PAIRS:
+            open_pairs += [(level, a[i:i + PAIRS], b[i:i + PAIRS]) for i in range(0, len(a), PAIRS)]
+            continue
+        starts = levels[level][0]
+        _, ones, any_ = levels[level - 1]
+        ends = np.append(starts[1:], len(ones))
+        left, right = starts[a][:, None, None] + step[:, None], starts[b][:, None, None] + step
+        inside = (left < ends[a][:, None, None]) & (right < ends[b][:, None, None])
+        # Pairs within one node count too, but no member is paired with itself.
+        inside &= left < right if level == 1 else left <= right
+        pair, i, j = np.nonzero(inside)
+        left, right = starts[a[pair]] + i, starts[b[pair]] + j
+        shared = ~(ones[left] ^ any_[left]) & ~(ones[right] ^ any_[right])
+        near = np.bitwise_count((ones[left] ^ ones[right]) & shared) <= radius
+        open_pairs.append((level - 1, left[near], right[near]))
+
+
 def _join_groups(radius: int):
     """Ties the members of each group that lie within `radius` bits, by a spanning forest."""
 
     def tie(group: np.ndarray, bits: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-        root, alive, step = np.arange(len(bits)), np.arange(len(bits)), 0
-        while True:
-            step += 1
-            alive = alive[alive + step < len(bits)]
-            alive = alive[group[alive] == group[alive + step]]
-            if not len(alive):
-                break
-            apart = alive[root[alive] != root[alive + step]]
-            differ = (bits[apart] ^ bits[apart + step]).view(np.uint64)
-            near = apart[np.bitwise_count(differ) <= radius]
-            if len(near):
-                parent = np.arange(len(bits))
-                for a, b in zip(root[near].tolist(), root[near + step].tolist()):
-                    while parent[a] != a:
-                        a = parent[a]
-                    while parent[b] != b:
-                        b = parent[b]
-                    parent[max(a, b)] = min(a, b)
-                while (parent[parent] != parent).any():
-                    parent = parent[parent]
-                root = parent[root]
+        root = np.arange(len(bits))
+        for a, b in _near_pairs(_levels(group, bits.view(np.uint64)), radius):
+            while len(a):
+                a, b = root[a], root[b]
+                a, b = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
+                np.minimum.at(root, a, b)
+                while (root[root] != root).any():
+                    root = root[root]
         tied = root != np.arange(len(bits))
         return pa.record_batch([node[tied], node[root[tied]]], names=["a", "b"])
 
@@ -110,18 +148,28 @@ def _join_groups(radius: int):
             if cut:
                 yield tie(*(k[:cut] for k in kept))
                 kept = [k[cut:] for k in kept]
-        yield tie(*kept)
+        if len(kept[0]):
+            yield tie(*kept)
 
     return run
 
 
-def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6) -> DataFrame:
+def blocks_for(count: int, radius: int) -> int:
+    """The fewest blocks whose patterns hold about RUN / 8 of `count` fingerprints or less."""
+    blocks = radius + 1
+    while count > RUN // 8 << 64 * (blocks - radius) // blocks:
+        blocks += 1
+    return blocks
+
+
+def near_links(prints: DataFrame, radius: int = 4, blocks: int | None = None) -> DataFrame:
     """Links a, b that connect all nodes whose fingerprints differ in at most `radius` bits.
 
     prints holds one row per distinct fingerprint with its node.  Not every near
-    pair is listed, but near nodes are always connected.  More blocks make
-    smaller buckets and more copies; for billions of fingerprints take 8.
+    pair is listed, but near nodes are always connected.  More blocks make smaller
+    top nodes and more copies of each row; by default their number follows that of rows.
     """
+    blocks = blocks or blocks_for(prints.count(), radius)
     masks = F.array(*(F.lit(m) for m in _bucket_masks(radius, blocks)))
     dealt = prints.select("node", "fingerprint", F.posexplode(masks).alias("t", "mask")).select(
         "node", "fingerprint", F.xxhash64("t", F.col("fingerprint").bitwiseAND(F.col("mask")))
@@ -157,7 +205,7 @@ def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6) -> DataFrame
 
 
 def near_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
-                blocks: int = 6) -> DataFrame:
+                blocks: int | None = None) -> DataFrame:
     """doc_id, fingerprint (16 hex digits), component_id: the smallest doc_id reachable
     over fingerprints that differ in at most `radius` bits, the document's own included.
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -57,6 +58,32 @@ def test_groups_equal_all_pairs(spark, monkeypatch, run):
     assert {i: r.component_id for i, r in got.items()} == slow_groups(prints)
 
 
+def test_nodes_find_all_near_pairs_and_prune():
+    rng = np.random.default_rng(3)
+    centres = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
+    bits = np.unique(centres[rng.integers(0, 60, 900)] ^ (np.uint64(1) << rng.integers(0, 64, 900).astype(np.uint64)))
+    bits = bits[np.argsort([gray_position(int(b)) for b in bits])]
+    group = np.repeat([4, 7, 9], [1, 300, len(bits) - 301])
+    levels = gray_index._levels(group, bits)
+    assert len(levels[-1][0]) == 3
+    found = [p for a, b in gray_index._near_pairs(levels, 4) for p in zip(a.tolist(), b.tolist())]
+    near = np.bitwise_count(bits[:, None] ^ bits) <= 4
+    want = np.argwhere(np.triu(near & (group[:, None] == group), 1))
+    assert len(found) == len(set(found)) and set(found) == set(map(tuple, want.tolist()))
+
+
+def gray_position(bits):
+    rank = 0
+    while bits:
+        rank ^= bits
+        bits >>= 1
+    return rank
+
+
+def test_more_fingerprints_get_more_blocks():
+    assert [gray_index.blocks_for(n, 4) for n in (0, 500_000, 10**7, 10**9)] == [5, 5, 6, 7]
+
+
 def test_missing_ids_repeated_rows_and_no_rows(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b"), (None, "x y z")], schema)
