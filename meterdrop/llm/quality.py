@@ -9,7 +9,7 @@ network turns that into a probability, calibrated by a temperature.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
@@ -17,6 +17,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,19 +78,24 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             add(*map(np.concatenate, zip(*held)))
         blocks = total.astype(np.float32).reshape(64, -1)
         if total.any():
-            yield pa.record_batch([pa.array(range(64), pa.int64()),
+            part = TaskContext.get().partitionId() // 64 % 1024
+            yield pa.record_batch([pa.array(range(64), pa.int64()), pa.array([part] * 64, pa.int64()),
                                    pa.array([b.tobytes() for b in blocks], pa.binary())],
-                                  names=["block", "sums"])
-
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(SLOTS * (WIDTH + 1) // 64)
-        for sums in group["sums"]:
-            total += np.frombuffer(sums, np.float32)
-        return pd.DataFrame({"block": group["block"][:1], "sums": [total.tobytes()]})
-
-    blocks = docs.select(F.col("text").cast("binary")).mapInArrow(
-        gather, "block long, sums binary").groupBy("block").applyInPandas(
-        merge, "block long, sums binary").collect()
+                                  names=["block", "part", "sums"])
+
+    def merge(kind: type) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def run(group: pd.DataFrame) -> pd.DataFrame:
+            total = np.zeros(SLOTS * (WIDTH + 1) // 64)
+            for sums in group["sums"]:
+                total += np.frombuffer(sums, kind)
+            return group[:1].assign(sums=[total.tobytes()])
+        return run
+
+    # In two steps, so that with a million tasks a group holds about a thousand blocks.
+    schema = "block long, part long, sums binary"
+    blocks = docs.select(F.col("text").cast("binary")).mapInArrow(gather, schema).groupBy(
+        "block", "part").applyInPandas(merge(np.float32), schema).groupBy(
+        "block").applyInPandas(merge(np.float64), schema).collect()
     table = np.zeros((64, SLOTS * (WIDTH + 1) // 64))
     for row in blocks:
         table[row.block] = np.frombuffer(row.sums)
