@@ -145,12 +145,21 @@ def _reading_rows_schema():
     return READING_ROWS_SCHEMA
 
 
+def _undated_files(spark: SparkSession, root: str, catalog: DataFrame) -> tuple[Store, DataFrame]:
+    """The store of refused reading files, and the catalog's files without a valid date."""
+    files = rd.reading_files(catalog).where(F.col("reading_date").isNull()).select(
+        "path", *FOLDER, F.lit("bad_date").alias("reason"))
+    return Store(spark, f"{root}/rejected_files", files.schema, FOLDER), files
+
+
 def _ingest_readings(spark, root, catalog, rows: DataFrame) -> DataFrame:
     """Store new accepted and rejected reading rows; return the new accepted rows."""
     dated_store, reject_store = _readings_stores(spark, root, catalog)
     fresh = dated_store.append_new(rd.dated_readings(rows, catalog), ["path", "source_row"])
     rejects = rd.reading_rejects(rows, catalog).join(catalog.select("path", *FOLDER), "path")
     reject_store.append_new(rejects, ["path", "source_row"])
+    file_store, undated = _undated_files(spark, root, catalog)
+    file_store.append_new(undated.join(rows.select("path"), "path", "left_semi"), ["path"])
     return fresh
 
 
@@ -159,7 +168,8 @@ def start_readings_ingest(readings_stream: DataFrame, catalog: DataFrame,
     """Ingest reading rows into the dated readings table, exactly once.
 
     Rows redelivered in later batches are recognized by (path, source_row)
-    against the stored table; rejects go to a quarantine table.
+    against the stored table; rejects go to a quarantine table, and files without a
+    valid date to another.
     """
     spark = readings_stream.sparkSession
 
@@ -177,6 +187,10 @@ def read_reading_rejects(spark: SparkSession, root: str, catalog: DataFrame) ->
     return _readings_stores(spark, root, catalog)[1].read()
 
 
+def read_rejected_files(spark: SparkSession, root: str, catalog: DataFrame) -> DataFrame:
+    return _undated_files(spark, root, catalog)[0].read()
+
+
 def _snapshot_store(spark: SparkSession, root: str, catalog: DataFrame) -> Store:
     from meterdrop.streaming.sources import FACTOR_ROWS_SCHEMA
     empty = spark.createDataFrame([], FACTOR_ROWS_SCHEMA)

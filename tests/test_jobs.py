@@ -15,7 +15,7 @@ from meterdrop.plans.drop import Drop
 from meterdrop.plans.jobs import DAILY_SCHEMA, MONTHLY_SCHEMA, run_reports
 from meterdrop.sinks.tables import read_partitioned
 from meterdrop.streaming import jobs
-from meterdrop.streaming.sources import LISTING_SCHEMA, table_stream
+from meterdrop.streaming.sources import LISTING_SCHEMA, READING_ROWS_SCHEMA, table_stream
 
 CUT = dt.datetime(2024, 7, 1)
 
@@ -112,3 +112,19 @@ def test_streaming_catalog_survives_restart(spark, drop_dir, scratch):
     run()
     assert _same(jobs.read_catalog(spark, root), q.file_catalog(spark, drop_dir))
     assert _same(jobs.read_rejected_names(spark, root), q.rejected_file_names(spark, drop_dir))
+
+
+def test_stream_stores_files_without_a_valid_date(spark, scratch):
+    folder = "/UsuariosK/R1/SIC/COMERCIA/2024-05/"
+    listing = spark.createDataFrame([(folder + n, 9, None, None) for n in ("aenc0501.TxF", "aenc0532.TxF")],
+                                    LISTING_SCHEMA)
+    rows = [(folder + n, 2, "Frt1", "I", None, *["1"] * 24) for n in ("aenc0501.TxF", "aenc0532.TxF")]
+    incoming, root = os.path.join(scratch, "incoming"), os.path.join(scratch, "stream")
+    with Drop(spark, listing=listing) as drop:
+        for _ in range(2):
+            spark.createDataFrame(rows, READING_ROWS_SCHEMA).write.mode("append").parquet(incoming)
+            jobs.start_readings_ingest(table_stream(spark, incoming, READING_ROWS_SCHEMA, 1), drop.catalog,
+                                       root).awaitTermination()
+        found = jobs.read_rejected_files(spark, root, drop.catalog).select("path", "reason").collect()
+        assert list(map(tuple, found)) == [(folder + "aenc0532.TxF", "bad_date")]
+        assert jobs.read_dated(spark, root, drop.catalog).count() == 1
