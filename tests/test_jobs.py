@@ -128,3 +128,26 @@ def test_stream_stores_files_without_a_valid_date(spark, scratch):
         found = jobs.read_rejected_files(spark, root, drop.catalog).select("path", "reason").collect()
         assert list(map(tuple, found)) == [(folder + "aenc0532.TxF", "bad_date")]
         assert jobs.read_dated(spark, root, drop.catalog).count() == 1
+
+
+def test_arriving_lines_are_read_and_parsed_once(spark, scratch):
+    folder = "/UsuariosK/R1/SIC/COMERCIA/2024-05/"
+    listing = spark.createDataFrame([(folder + "aenc0501.TxF", 9, None, None)], LISTING_SCHEMA)
+    lines = [(folder + "aenc0501.TxF", i, None if i == 5 else "Frt1", "I", None, *["1" if i != 6 else "x"] * 24)
+             for i in range(2, 22)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame(lines, READING_ROWS_SCHEMA).mapInArrow(counted, READING_ROWS_SCHEMA)
+    with Drop(spark, listing=listing) as drop:
+        for _ in range(2):
+            jobs._ingest_readings(spark, scratch, drop.catalog, rows)
+        # Once for the paths and once for the lines of each delivery.
+        assert read.value == 2 * 2 * len(lines)
+        assert jobs.read_dated(spark, scratch, drop.catalog).count() == len(lines) - 2
+        rejects = jobs.read_reading_rejects(spark, scratch, drop.catalog).select("source_row", "reason")
+        assert sorted(map(tuple, rejects.collect())) == [(5, "null_code"), (6, "bad_number")]
