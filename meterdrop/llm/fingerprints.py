@@ -4,6 +4,9 @@ Every word's 128-bit hash votes on each bit with the word's weight, and the sign
 of the sum is the bit.  Longer words are rarer and weigh more.  All of it is
 DataFrame code: words become rows, and each bit is a sum, two of them kept in
 the halves of one long.
+
+Joins merge sorted sides.  Both have a row per document or more, and a broadcast
+would build a table of them in the driver's memory.
 """
 
 from __future__ import annotations
@@ -88,7 +91,7 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 6) -> Dat
     distance = F.bit_count(high) + F.bit_count(low)
     agree = F.array_position(F.transform(tables, lambda m: (
         high.bitwiseAND(m["a"]) == 0) & (low.bitwiseAND(m["b"]) == 0)), F.lit(True)) - 1
-    return dealt(queries, "one").join(dealt(prints, "two"), ["table", "a", "b"]).where(
+    return dealt(queries, "one").hint("merge").join(dealt(prints, "two"), ["table", "a", "b"]).where(
         (distance <= radius) & (agree == F.col("table"))).select(
         F.col("one.doc_id").alias("query_id"), F.col("two.doc_id").alias("doc_id"),
         distance.alias("distance"))
@@ -108,7 +111,7 @@ def near_documents(prints: DataFrame, every: int = 100, radius: int = 6) -> Data
     # The search hands doc_id through, so the number of copies can stand in its place.
     found = within_radius(asking, distinct.select(F.col("copies").alias("doc_id"), "high", "low"), radius)
     counts = found.groupBy(F.col("query_id").alias("doc_id")).agg(F.sum("doc_id").alias("near_documents"))
-    return asking.join(counts, "doc_id").select("high", "low", "near_documents")
+    return asking.join(counts.hint("merge"), "doc_id").select("high", "low", "near_documents")
 
 
 def next_documents(docs: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def next_documents(docs: DataFrame) -> DataFrame:
     count = placed.count()
     following = placed.select(F.col("doc_id").alias("next_id"), F.expr(
         f"(position + {count} - 1) % {max(1, count)}").alias("position"))
-    return placed.join(following, "position").select("doc_id", "next_id", "n_chars")
+    return placed.join(following.hint("merge"), "position").select("doc_id", "next_id", "n_chars")
 
 
 def edited_texts(docs: DataFrame, order: DataFrame) -> DataFrame:
@@ -136,11 +139,11 @@ def edited_texts(docs: DataFrame, order: DataFrame) -> DataFrame:
     wanted = order.select(F.struct(F.col("next_id").alias("doc_id")).alias("key"),
                           F.col("doc_id").alias("reader_id"),
                           F.floor(F.col("n_chars") / 3).cast("int").alias("wanted"))
-    heads = texts.join(wanted, "key").select(
+    heads = texts.join(wanted.hint("merge"), "key").select(
         F.col("reader_id").alias("doc_id"), F.substring("text", F.lit(1), F.col("wanted")).alias("head"))
     heads = heads.groupBy(key).agg(F.max("head").alias("head"))
     third = F.floor(F.char_length("text") / 3).cast("int")
-    return texts.join(heads, "key", "left").select(
+    return texts.join(heads.hint("merge"), "key", "left").select(
         "key", F.monotonically_increasing_id().alias("row"), "text",
         F.concat(F.substring("text", F.lit(1), F.char_length("text") - third),
                  F.substring(F.coalesce("head", F.lit("")), F.lit(1), third)).alias("edited"))
@@ -171,8 +174,9 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     pairs = stage(pairs.select("key.*", *pairs.columns[1:]), "fingerprints")
     following = pairs.groupBy(F.col("doc_id").alias("next_id")).agg(
         F.max(F.struct("n_chars", "high", "low")).alias("next"))
-    near = pairs.join(order.select("doc_id", "next_id"), "doc_id", "left").join(
-        following, "next_id", "left").join(near_documents(pairs), ["high", "low"], "left")
+    near = pairs.join(order.select("doc_id", "next_id").hint("merge"), "doc_id", "left").join(
+        following.hint("merge"), "next_id", "left").join(
+        near_documents(pairs).hint("merge"), ["high", "low"], "left")
     own = F.col("high"), F.col("low")
     edited = F.col("edited_high"), F.col("edited_low")
     return near.select(

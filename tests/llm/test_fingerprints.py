@@ -76,3 +76,12 @@ def test_near_documents_are_counted_with_their_copies(spark):
         assert r.near_documents == (near if r.doc_id is not None and r.doc_id % 100 == 0 else None)
     counts = {r.doc_id: r.near_documents for r in got}
     assert counts[100] >= 40 and counts[200] == 0 and counts[300] == 1
+
+
+def test_no_table_of_documents_is_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(i, f"word{i} other") for i in range(100, 120)], "doc_id long, text string")
+    got = fp.edit_likeness(docs)
+    assert got.count() == 20
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
