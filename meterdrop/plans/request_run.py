@@ -14,6 +14,7 @@ from meterdrop.plans.drop import Drop
 from meterdrop.plans.family_tables import read_family, write_family_tables
 from meterdrop.plans.jobs import ReportPaths
 from meterdrop.sinks.tables import write_partitioned
+from meterdrop.streaming.store import Store
 
 
 def request_kind() -> F.Column:
@@ -43,12 +44,12 @@ def answer_requests(drop: Drop, out_root: str) -> ReportPaths:
     requests = drop.input("report_requests").withColumn("kind", request_kind())
     checked = drop.staged(cat.check_requests(requests, drop.catalog), "checked-requests")
     valid = requests.join(checked.where("valid").select("request_id"), "request_id", "left_semi")
-    every = requests.select("request_id")
     drop.keep_line_totals()
     answers = {
-        paths.requested_summaries: req.requested_summaries(
-            requests, drop.catalog, cat.folder_summary(drop.catalog)),
-        paths.requested_reports: req.requested_reports(requests, drop.catalog, drop.monthly)}
+        paths.requested_summaries: (valid.where("kind = 'summary'"), req.requested_summaries(
+            requests, drop.catalog, cat.folder_summary(drop.catalog))),
+        paths.requested_reports: (valid.where("kind = 'consumption'"), req.requested_reports(
+            requests, drop.catalog, drop.monthly))}
     asked = valid.where("kind = 'consolidation'")
     tables = write_family_tables(drop, out_root)
     # Families are few: their names head the folders of a drop.
@@ -57,12 +58,16 @@ def answer_requests(drop: Drop, out_root: str) -> ReportPaths:
         .select("family").distinct().collect())
     for number, family in enumerate(families):
         of_family = asked.where(F.col("family") == family)
-        answers[f"{paths.requested_tables}/{number}"] = req.answer(
+        answers[f"{paths.requested_tables}/{number}"] = of_family, req.answer(
             of_family, read_family(drop.spark, tables, family), FOLDER)
     counts = []
-    for path, rows in answers.items():
-        # Requests without rows leave a marker, so an answer that lost its rows goes too.
-        write_partitioned(rows, path, ["request_id"], touched=every)
+    for path, (asking, rows) in answers.items():
+        # Valid requests without rows leave a marker, and so do answers of an earlier run
+        # that this one does not repeat.
+        earlier = Store(drop.spark, path, rows.schema, ["request_id"]).read().join(
+            requests, "request_id", "left_semi")
+        touched = asking.select("request_id").union(earlier.select("request_id"))
+        write_partitioned(rows, path, ["request_id"], touched=drop.staged(touched, "answered"))
         stored = drop.spark.read.schema(rows.schema).parquet(path).where(F.col("retailer").isNotNull())
         counts.append(stored.groupBy("request_id").agg(F.count("*").alias("rows")))
     totals = reduce(DataFrame.unionByName, counts).groupBy("request_id").agg(
