@@ -1,12 +1,13 @@
 """Mixing sources to target weights by entropy balancing.
 
 Each document gets a rate between 0 and `most` copies.  Two constraints hold for each
-source: its words meet their target, and its documents keep their mean size (or a wanted
-multiple of it).  Among all rates that meet them, the ones closest to equal rates (in
+source: its words meet their target, and the mean size of its documents grows by a wanted
+factor, as a mix of longer documents has fewer breaks.  Among all rates that meet them, the ones closest to equal rates (in
 entropy) tilt exponentially with the document's size x: rate = most / (1 + exp(-(a + b x))).
 The convex dual is solved for each source by Newton steps whose sums Spark aggregates.
-Without a wish for longer or shorter documents b is 0, and the mix is a fair sample.  Rates then become whole copies, with the rounding error of one
-document handed on to the next.
+The mean size gives way where a source cannot reach both, as one taken almost whole; the
+target does not.  Rates then become whole copies, with the rounding error of one document
+handed on to the next.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from meterdrop.sources.tables import read_table
 
 GROUP = 2000
 STEPS = 60
+# How strongly `a` is held at its value for equal rates, so that a mean size out of reach
+# still leaves one solution.
+HOLD = 0.01
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float
@@ -51,7 +55,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
         level = higher
 
 
-def balanced_rates(sizes: DataFrame, targets: DataFrame, most: float, mean_size: float = 1.0
+def balanced_rates(sizes: DataFrame, targets: DataFrame, most: float, mean_size: float
                    ) -> DataFrame:
     """source, base, tilt and mean: the dual solution a and b of each source, where size
     counts in units of the source's mean size.
@@ -64,9 +68,9 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame, most: float, mean_size:
     filled = counts.groupBy(F.col("source").alias("of")).agg(F.sum("n").alias("filled"))
     state = targets.drop("n").where(f"source_size > 0 and target < {most} * source_size").join(
         filled, F.col("source").eqNullSafe(F.col("of"))).selectExpr(
-        "source", "target", "source_size / filled as mean",
-        f"ln(target / ({most} * source_size - target)) as base", "0D as tilt")
-    state = stage(state.where("target > 0"), "tilts")
+        "source", "target", "source_size / filled as mean", f"{HOLD} * filled as hold",
+        f"ln(target / ({most} * source_size - target)) as start", "0D as tilt")
+    state = stage(state.where("target > 0").withColumn("base", F.col("start")), "tilts")
     for _ in range(STEPS):
         rate = F.expr(f"{most} / (1 + exp(-(base + tilt * size / mean)))")
         bend = F.col("n") * F.col("rate") * (1 - F.col("rate") / most)
@@ -76,18 +80,20 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame, most: float, mean_size:
             "of").agg(F.sum(F.col("n") * F.col("rate")).alias("docs"),
                       F.sum(F.col("n") * F.col("rate") * x).alias("words"),
                       F.sum(bend).alias("h0"), F.sum(bend * x).alias("h1"), F.sum(bend * x * x).alias("h2"))
-        # Both constraints in units of mean documents; one size alone leaves no tilt to find.
+        # Both constraints in units of mean documents.
         off = state.join(sums, F.col("source").eqNullSafe(F.col("of"))).selectExpr(
-            "source", "target", "mean", "base", "tilt", "h0", "h1", "h2", "h0 * h2 - h1 * h1 as det",
-            f"target / mean / {mean_size} - docs as more_docs", "target / mean - words as more_words")
+            "source", "target", "mean", "hold", "start", "base", "tilt", "h0 + hold as h0", "h1", "h2",
+            "(h0 + hold) * h2 - h1 * h1 as det",
+            f"target / mean / {mean_size} - docs - hold * (base - start) as more_docs",
+            "target / mean - words as more_words")
         steps = off.selectExpr(
-            "source", "target", "mean", "base", "tilt",
+            "source", "target", "mean", "hold", "start", "base", "tilt",
             "greatest(abs(more_docs), abs(more_words)) * mean / target as off",
             "if(det > 1e-9 * h0 * h2, (h2 * more_docs - h1 * more_words) / det, more_words / h1) as up",
             "if(det > 1e-9 * h0 * h2, (h0 * more_words - h1 * more_docs) / det, 0) as turn")
         state = stage(steps.withColumn("part", F.expr(
             "if(off < 1e-5, 0, least(1, 2 / greatest(abs(up), abs(turn), 1e-9)))")).selectExpr(
-            "source", "target", "mean", "base + part * up as base", "tilt + part * turn as tilt", "off"),
+            "source", "target", "mean", "hold", "start", "base + part * up as base", "tilt + part * turn as tilt", "off"),
             "tilts")
         if not state.where("off >= 1e-5").head(1):
             break
@@ -112,11 +118,11 @@ def _whole_copies(most: int):
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-                  most: int = 2, mean_size: float = 1.0) -> DataFrame:
+                  most: int = 2, mean_size: float = 1.1) -> DataFrame:
     """doc_id, size (words), source_size, target and copies of every document.
 
     The mix takes `copies` whole copies, at most `most`, so that each source's
-    words come near its target and its documents keep `mean_size` times their mean size,
+    words come near its target and its documents get `mean_size` times their mean size,
     as far as their sizes allow.  A null text has size 0 and is not taken; a null
     source is a source of its own.  Rows repeating a doc_id are weighed one by
     one.  Reruns give the same copies.  No rows give no rows.

@@ -154,3 +154,15 @@ def test_repeating_keeps_columns_with_clashing_names(spark):
     found = mixing.repeat_documents(docs)
     assert found.columns == docs.columns
     assert 25 <= found.count() <= 35 and found.where("taken_id != doc_id").count() == 0
+
+
+def test_mix_prefers_longer_documents(spark):
+    rnd = random.Random(8)
+    rows = [(i, "w " * rnd.choice([5, 60, 400]), rnd.choice("aab")) for i in range(6000)]
+    got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                               weights=(1, 1), share=0.6).collect()
+    for source in {r.source_size for r in got}:
+        own = [r for r in got if r.source_size == source]
+        words, taken = sum(r.size * r.copies for r in own), sum(r.copies for r in own)
+        assert words == pytest.approx(own[0].target, rel=0.01)
+        assert words / taken == pytest.approx(1.1 * source / len(own), rel=0.04)
