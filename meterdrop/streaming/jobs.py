@@ -249,7 +249,7 @@ def start_daily_consumption(readings_stream: DataFrame, factors_stream: DataFram
             .join(touched, SCOPE, "left_semi")
         snaps = snap_store.rows_of(touched.select(*FOLDER)).join(touched, SCOPE, "left_semi")
         divisors = fac.factor_divisors(fac.factor_state(snaps))
-        daily = con.daily_report(dated.withColumns(rd.hour_totals()), divisors, readiness)
+        daily = con.daily_report(dated.withColumns(rd.hour_totals(F.array(*rd.HOURS))), divisors, readiness)
         _report_stores(spark, root)[1].replace(daily)
         batch.unpersist()
 
