@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from meterdrop.operators import readings as rd
 from meterdrop.operators.history import scopes_to_refresh
 from meterdrop.plans import queries as q
 from meterdrop.plans import refresh
@@ -15,7 +16,8 @@ from meterdrop.plans.drop import Drop
 from meterdrop.plans.jobs import DAILY_SCHEMA, MONTHLY_SCHEMA, run_reports
 from meterdrop.sinks.tables import read_partitioned
 from meterdrop.streaming import jobs
-from meterdrop.streaming.sources import LISTING_SCHEMA, READING_ROWS_SCHEMA, table_stream
+from meterdrop.streaming.sources import (FACTOR_ROWS_SCHEMA, LISTING_SCHEMA, READING_ROWS_SCHEMA,
+                                         table_stream)
 
 CUT = dt.datetime(2024, 7, 1)
 
@@ -151,3 +153,24 @@ def test_arriving_lines_are_read_and_parsed_once(spark, scratch):
         assert jobs.read_dated(spark, scratch, drop.catalog).count() == len(lines) - 2
         rejects = jobs.read_reading_rejects(spark, scratch, drop.catalog).select("source_row", "reason")
         assert sorted(map(tuple, rejects.collect())) == [(5, "null_code"), (6, "bad_number")]
+
+
+def test_daily_stream_stores_the_totals_its_report_needs(spark, scratch):
+    """Made-up lines; the second delivery changes the day that the first one gave."""
+    folder = "/UsuariosK/R1/SIC/COMERCIA/2024-05/"
+    names = ("aenc0501.TxF", "tfroc0501.TxF")
+    listing = spark.createDataFrame([(folder + n, 9, None, None) for n in names], LISTING_SCHEMA)
+    readings, factors, root = (os.path.join(scratch, n) for n in ("readings", "factors", "stream"))
+    factor = (folder + names[1], 2, "Frt1", "2", None, None, None, None, None)
+    spark.createDataFrame([factor], FACTOR_ROWS_SCHEMA).write.parquet(factors)
+    with Drop(spark, listing=listing) as drop:
+        for hour, source_row, total in (("1", 2, 12.0), ("3", 3, 48.0)):
+            line = (folder + names[0], source_row, "Frt1", "I", None, *[hour] * 24)
+            spark.createDataFrame([line], READING_ROWS_SCHEMA).write.mode("append").parquet(readings)
+            jobs.start_daily_consumption(
+                table_stream(spark, readings, READING_ROWS_SCHEMA), table_stream(spark, factors, FACTOR_ROWS_SCHEMA),
+                drop.catalog, root).awaitTermination()
+            assert [r.consumption_or for r in jobs.read_daily(spark, root).collect()] == [total]
+        stored = spark.read.parquet(f"{root}/dated_readings").select("source_row", "consumption_stn", "over_zero")
+        assert sorted(map(tuple, stored.collect())) == [(2, 24.0, float("inf")), (3, 72.0, float("inf"))]
+        assert jobs.read_dated(spark, root, drop.catalog).columns == rd.DATED_COLUMNS
