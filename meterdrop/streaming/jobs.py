@@ -14,6 +14,9 @@ Stored tables live under ``root``; the stream checkpoint under
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -343,6 +346,44 @@ def read_factor_state(spark: SparkSession, root: str) -> DataFrame:
     return _state_store(spark, root).read()
 
 
+def _parsed_once(drop: Drop, root: str, batch_id: int) -> DataFrame:
+    """The line totals of the drop's files, each publication parsed in one batch only.
+
+    Totals are stored by the batch that parsed them, with the modification time of the
+    file, and a replayed batch replaces its own.  Lines are read again only for files
+    whose current publication has no stored lines; those of earlier publications are
+    left out.
+    """
+    publication = ["path", "modified_at"]
+    catalog = drop.catalog.where(F.col("family") == READINGS_FAMILY)
+
+    def totals(rows: DataFrame, files: DataFrame) -> DataFrame:
+        return rd.line_totals(rows, files, "modified_at").withColumn(
+            "batch", F.lit(batch_id).cast("bigint"))
+
+    rows = drop.input("reading_rows")
+    store = Store(drop.spark, f"{root}/line_totals", totals(rows, catalog).schema, ["batch"])
+    earlier = store.read().where(F.col("batch") < batch_id)
+    stored = drop.staged(_same_folders(earlier, catalog).select(*publication).distinct(),
+                         "stored-publications")
+    fresh = drop.staged(_without(catalog, stored, publication), "new-publications")
+    store.replace(totals(rd.sifted(rows, fresh), fresh), drop.spark.range(batch_id, batch_id + 1).toDF("batch"))
+    outdated = drop.staged(_without(stored, catalog, publication), "outdated-publications")
+    kept = _same_folders(store.read().where(F.col("batch") <= batch_id), catalog)
+    return _without(kept, outdated, publication).drop("modified_at", "batch")
+
+
+def _same_folders(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    return rows.join(catalog.select(*FOLDER).distinct(), FOLDER, "left_semi")
+
+
+def _without(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose ``key``, which may hold nulls, is not among ``others``."""
+    others = others.select(*(F.col(c).alias(f"other_{c}") for c in key))
+    same = [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in key]
+    return rows.join(others, reduce(and_, same), "left_anti")
+
+
 def start_drop_refresh(listing_stream: DataFrame, reading_rows: DataFrame,
                        factor_rows: DataFrame, root: str) -> StreamingQuery:
     """Keep catalog, quarantine and monthly and daily reports current.
@@ -350,7 +391,8 @@ def start_drop_refresh(listing_stream: DataFrame, reading_rows: DataFrame,
     Each arriving publication of a reading or factor file marks its scope;
     only marked scopes are recomputed, from the stored listing of their
     folders and the parsed file contents, and their partitions replaced.
-    Re-listings of unchanged files mark nothing.
+    Re-listings of unchanged files mark nothing.  The hours of a publication are parsed
+    once; later batches take the stored totals of its lines.
     """
     spark = listing_stream.sparkSession
     log = ListingStore(spark, root)
@@ -365,7 +407,7 @@ def start_drop_refresh(listing_stream: DataFrame, reading_rows: DataFrame,
                   factor_rows=factor_rows) as drop:
             scopes = _changed_scopes(drop.catalog, staged.new_publications,
                                      [READINGS_FAMILY, FACTORS_FAMILY])
-            drop.keep_line_totals()
+            drop.line_totals = _parsed_once(drop, root, batch_id)
             monthly_store, daily_store = _report_stores(spark, root)
             monthly_store.replace(drop.monthly.join(scopes, SCOPE, "left_semi"), scopes)
             daily_store.replace(drop.daily.join(scopes, SCOPE, "left_semi"), scopes)

@@ -174,3 +174,22 @@ def test_daily_stream_stores_the_totals_its_report_needs(spark, scratch):
         stored = spark.read.parquet(f"{root}/dated_readings").select("source_row", "consumption_stn", "over_zero")
         assert sorted(map(tuple, stored.collect())) == [(2, 24.0, float("inf")), (3, 72.0, float("inf"))]
         assert jobs.read_dated(spark, root, drop.catalog).columns == rd.DATED_COLUMNS
+
+
+def test_drop_refresh_parses_each_publication_once(spark, scratch):
+    """Made-up lines; the second run is given only those of the file published again."""
+    folder = "/UsuariosK/R1/SIC/COMERCIA/2024-05/"
+    readings = ("aenc0501.TxF", "aenc0502.TxF")
+    incoming, root = os.path.join(scratch, "incoming"), os.path.join(scratch, "stream")
+    factors = spark.createDataFrame(
+        [(folder + "tfroc0501.TxF", 2, "Frt1", "2", None, None, None, None, None)], FACTOR_ROWS_SCHEMA)
+    for day, hour, published, total in ((1, "1", readings, 48), (2, "3", readings[:1], 72 + 24)):
+        moment = dt.datetime(2024, 5, day)
+        listing = [(folder + n, 9, moment, moment) for n in (*published, "tfroc0501.TxF")]
+        spark.createDataFrame(listing, LISTING_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+        lines = [(folder + n, 2, "Frt1", "I", None, *[hour] * 24) for n in published]
+        jobs.start_drop_refresh(table_stream(spark, incoming, LISTING_SCHEMA),
+                                spark.createDataFrame(lines, READING_ROWS_SCHEMA), factors,
+                                root).awaitTermination()
+        row, = jobs.read_monthly(spark, root).collect()
+        assert (row.consumption_stn, row.consumption_or) == (total, total / 2)
